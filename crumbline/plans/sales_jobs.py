@@ -19,7 +19,7 @@ from crumbline.operators import approx, baskets, quality
 from crumbline.operators import sales as S
 from crumbline.session import run_dir
 from crumbline.sources.tables import read_table, scan_files
-from crumbline.sources.text import read_lines_by_key, write_lines, write_lines_by_key
+from crumbline.sources.text import read_lines, read_lines_by_key, write_lines, write_lines_by_key
 
 DEFAULT_DAY = "2024-03-09"
 NEXT_DAY = "2024-03-10"
@@ -166,7 +166,7 @@ def item_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "item_summary_lines")
     summary = _summary_table(spark, basket_lines(spark, data_dir), out)
     path = write_item_summary_report(summary, f"{out}/report")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 def _keyed_report(name: str, spark: SparkSession, data_dir: str, frame_fn, value_col: str) -> DataFrame:

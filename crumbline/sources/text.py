@@ -25,8 +25,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the files matching ``path`` as one ``value`` column, split across tasks."""
-    return spark.read.text(path)
+    """Lines of the files matching ``path`` as one ``value`` column, split across tasks.
+
+    Only '\\n' ends a line, so a carriage return before it stays part of the line, as
+    :func:`write_lines` wrote it."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def write_lines(df: DataFrame, path: str, overwrite: bool = False, col: str = "line") -> str:
@@ -55,7 +58,7 @@ def write_lines_by_key(df: DataFrame, path: str, key: str, col: str = "line", ov
 def read_lines_by_key(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
     """Read folders written by :func:`write_lines_by_key`; the key column comes from the
     folder names, so a filter on it reads only the matching folders."""
-    reader = spark.read.option("basePath", path)
+    reader = spark.read.option("basePath", path).option("lineSep", "\n")
     if key_schema:
         reader = reader.schema(f"value string, {key_schema}")
     return reader.text(path)
