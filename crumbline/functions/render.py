@@ -4,7 +4,9 @@ Quoting follows Python 3 string display: single quotes, or double quotes when th
 holds ' and no "; backslash, the enclosing quote, tab, newline and carriage return are
 escaped with a backslash, and the remaining non-printable characters (controls, format
 characters, unassigned code points and every space other than ' ') become \\xhh, \\uhhhh
-or \\Uhhhhhhhh. Everything is a JVM-side column expression.
+or \\Uhhhhhhhh. Everything is a JVM-side column expression, so character categories come
+from the JVM's Unicode tables; a character assigned only in a newer Unicode version than the
+JVM knows is escaped.
 """
 
 from __future__ import annotations

@@ -3,8 +3,9 @@
 A receipt is a distinct txn_id among well-formed lines; its item set is its distinct
 items. Pair counting never emits a row per pair of a receipt: receipts are reduced to
 distinct (receipt, item) rows, restricted to items that can still reach the support
-threshold, and each task adds its receipts into one item-by-item count matrix, so
-what crosses the shuffle is at most one matrix per task.
+threshold, and each task adds its receipts into one item-by-item count matrix (or,
+for many candidate items, a table of the pairs that occur), so what crosses the
+shuffle is at most one such table per task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from crumbline.session import ship_package
 # Largest list of frequent items that is broadcast to the pair counter; above it the
 # candidate items are joined with a shuffle instead.
 BROADCAST_ITEMS_LIMIT = 100_000
+# Candidate items up to which each task counts pairs in a dense matrix (2048 x 2048
+# int64 is 32 MiB); above it each task counts only the pairs that occur.
+DENSE_ITEMS_LIMIT = 2048
 
 
 def transaction_baskets(sales: DataFrame) -> DataFrame:
@@ -57,34 +61,54 @@ def item_receipt_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("item").agg(F.count(F.lit(1)).alias("n_receipts"))
 
 
+def _whole_receipts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Re-cut Arrow batches of rows sorted by receipt so that no receipt is split."""
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        # The last receipt of a batch may continue in the next one.
+        last = batch["txn_id"].iloc[-1]
+        carry = batch[batch["txn_id"] == last]
+        done = batch[batch["txn_id"] != last]
+        if not done.empty:
+            yield done
+    if carry is not None and not carry.empty:
+        yield carry
+
+
 def _pair_count_matrix(n_items: int):
+    """Per task, one dense item-by-item matrix of receipt counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matrix = np.zeros((n_items, n_items), dtype=np.int64)
-        carry = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            # Rows arrive sorted by receipt; the last receipt may continue in the next batch.
-            last = batch["txn_id"].iloc[-1]
-            carry = batch[batch["txn_id"] == last]
-            done = batch[batch["txn_id"] != last]
-            _add_receipts(matrix, done)
-        if carry is not None and not carry.empty:
-            _add_receipts(matrix, carry)
+        for rows in _whole_receipts(batches):
+            receipt = pd.factorize(rows["txn_id"])[0]
+            incidence = np.zeros((receipt.max() + 1, n_items), dtype=np.int32)
+            incidence[receipt, rows["idx"].to_numpy()] = 1
+            matrix += incidence.T @ incidence
         a, b = np.nonzero(np.triu(matrix, 1))
         yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": matrix[a, b]})
     return count
 
 
-def _add_receipts(matrix: np.ndarray, rows: pd.DataFrame) -> None:
-    if rows.empty:
-        return
-    receipt = pd.factorize(rows["txn_id"])[0]
-    incidence = np.zeros((receipt.max() + 1, matrix.shape[0]), dtype=np.int32)
-    incidence[receipt, rows["idx"].to_numpy()] = 1
-    matrix += incidence.T @ incidence
+def _pair_count_sparse(n_items: int):
+    """Per task, counts of only the pairs that occur, keyed by ``a * n_items + b``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: pd.Series | None = None
+        for rows in _whole_receipts(batches):
+            both = rows.merge(rows, on="txn_id")
+            both = both[both["idx_x"] < both["idx_y"]]
+            codes = both["idx_x"].to_numpy(np.int64) * n_items + both["idx_y"].to_numpy(np.int64)
+            local = pd.Series(codes, dtype=np.int64).value_counts()
+            totals = local if totals is None else totals.add(local, fill_value=0)
+        if totals is None:
+            totals = pd.Series([], dtype=np.int64)
+        codes = totals.index.to_numpy(np.int64)
+        yield pd.DataFrame({"a": (codes // n_items).astype(np.int32), "b": (codes % n_items).astype(np.int32),
+                            "n": totals.to_numpy().astype(np.int64)})
+    return count
 
 
 def frequent_pairs(sales: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame, int]:
@@ -107,8 +131,9 @@ def frequent_pairs(sales: DataFrame, min_support: float) -> tuple[DataFrame, Dat
         return empty, counts, n_receipts
     joined_index = F.broadcast(index) if n_frequent <= BROADCAST_ITEMS_LIMIT else index
     candidates = items.join(joined_index, "item").select("txn_id", "idx")
+    counter = _pair_count_matrix if n_frequent <= DENSE_ITEMS_LIMIT else _pair_count_sparse
     partial = (candidates.repartition("txn_id").sortWithinPartitions("txn_id")
-               .mapInPandas(_pair_count_matrix(n_frequent), "a int, b int, n long"))
+               .mapInPandas(counter(n_frequent), "a int, b int, n long"))
     summed = partial.groupBy("a", "b").agg(F.sum("n").alias("n_receipts"))
     names_a = index.select(F.col("idx").alias("a"), F.col("item").alias("item_a"))
     names_b = index.select(F.col("idx").alias("b"), F.col("item").alias("item_b"))

@@ -47,3 +47,23 @@ def duck_rows(sql: str, data_dir: str, tables: list[str]) -> list:
 
 def frame(spark, data, schema):
     return spark.createDataFrame(data, schema)
+
+
+def scan_metrics(df) -> list[dict]:
+    """Run ``df`` and return the metrics of each file scan in its executed plan.
+
+    ``DataFrame.inputFiles()`` lists every file of a relation, so partition pruning only
+    shows in what the scans report after running: ``numPartitions`` and ``numFiles``.
+    """
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        metrics = leaves.apply(i).metrics()
+        if metrics.contains("numFiles"):
+            found.append({k: metrics.apply(k).value() for k in ("numFiles", "numPartitions")
+                          if metrics.contains(k)})
+    return found
