@@ -3,9 +3,10 @@
 A receipt is a distinct txn_id among well-formed lines; its item set is its distinct
 items. Pair counting never emits a row per pair of a receipt: receipts are reduced to
 distinct (receipt, item) rows, restricted to items that can still reach the support
-threshold, and each task adds its receipts into one item-by-item count matrix (or,
-for many candidate items, a table of the pairs that occur), so what crosses the
-shuffle is at most one such table per task.
+threshold, and each task adds its receipts into one item-by-item count matrix as
+matrix products, so what crosses the shuffle is at most one matrix per task. For many
+candidate items the products are taken block by block and their non-zero counts are
+added up by Spark's partial aggregation.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crumbline.operators.ordered import consecutive_index
 from crumbline.session import ship_package
 
 # Largest list of frequent items that is broadcast to the pair counter; above it the
 # candidate items are joined with a shuffle instead.
 BROADCAST_ITEMS_LIMIT = 100_000
-# Candidate items up to which each task counts pairs in a dense matrix (2048 x 2048
-# int64 is 32 MiB); above it each task counts only the pairs that occur.
+# Candidate items up to which each task counts pairs in one dense matrix (2048 x 2048
+# int64 is 32 MiB); above it the item space is cut into blocks of this many items.
 DENSE_ITEMS_LIMIT = 2048
+# Receipts per matrix product: bounds the receipt-by-item matrix to 4096 x 2048 float32
+# (32 MiB) and keeps its counts exact in float32.
+CHUNK_RECEIPTS = 4096
 
 
 def transaction_baskets(sales: DataFrame) -> DataFrame:
@@ -79,35 +84,62 @@ def _whole_receipts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield carry
 
 
-def _pair_count_matrix(n_items: int):
+def _receipt_chunks(batches: Iterator[pd.DataFrame], max_receipts: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """(receipt number, item index, receipts) for chunks of at most ``max_receipts`` whole
+    receipts, receipts numbered from 0 within the chunk."""
+    for rows in _whole_receipts(batches):
+        receipt = pd.factorize(rows["txn_id"])[0]
+        idx = rows["idx"].to_numpy(np.int64)
+        chunk = receipt // max_receipts
+        bounds = np.flatnonzero(np.diff(chunk)) + 1
+        for part_r, part_i in zip(np.split(receipt, bounds), np.split(idx, bounds)):
+            first = part_r[0]
+            yield part_r - first, part_i, int(part_r[-1] - first + 1)
+
+
+def _incidence(receipt: np.ndarray, idx: np.ndarray, n_receipts: int, width: int, offset: int = 0) -> np.ndarray:
+    """Receipt-by-item 0/1 matrix of the items in [offset, offset + width).
+
+    float32 so that the product runs in BLAS; its counts are at most the receipts of a
+    chunk, far below 2**24, so they are exact."""
+    keep = (idx >= offset) & (idx < offset + width)
+    m = np.zeros((n_receipts, width), dtype=np.float32)
+    m[receipt[keep], idx[keep] - offset] = 1.0
+    return m
+
+
+def _pair_count_matrix(n_items: int, chunk: int):
     """Per task, one dense item-by-item matrix of receipt counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matrix = np.zeros((n_items, n_items), dtype=np.int64)
-        for rows in _whole_receipts(batches):
-            receipt = pd.factorize(rows["txn_id"])[0]
-            incidence = np.zeros((receipt.max() + 1, n_items), dtype=np.int32)
-            incidence[receipt, rows["idx"].to_numpy()] = 1
-            matrix += incidence.T @ incidence
+        for receipt, idx, n_r in _receipt_chunks(batches, chunk):
+            incidence = _incidence(receipt, idx, n_r, n_items)
+            matrix += (incidence.T @ incidence).astype(np.int64)
         a, b = np.nonzero(np.triu(matrix, 1))
         yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": matrix[a, b]})
     return count
 
 
-def _pair_count_sparse(n_items: int):
-    """Per task, counts of only the pairs that occur, keyed by ``a * n_items + b``."""
+def _pair_count_blocked(n_items: int, block: int, chunk: int):
+    """Per chunk of receipts, the item-by-item counts one pair of item blocks at a time:
+    the product of two column blocks of the receipt-by-item matrix. Memory stays at two
+    blocks and one block product; only non-zero counts are emitted, and Spark's partial
+    aggregation adds them up across chunks."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        for rows in _whole_receipts(batches):
-            both = rows.merge(rows, on="txn_id")
-            both = both[both["idx_x"] < both["idx_y"]]
-            codes = both["idx_x"].to_numpy(np.int64) * n_items + both["idx_y"].to_numpy(np.int64)
-            local = pd.Series(codes, dtype=np.int64).value_counts()
-            totals = local if totals is None else totals.add(local, fill_value=0)
-        if totals is None:
-            totals = pd.Series([], dtype=np.int64)
-        codes = totals.index.to_numpy(np.int64)
-        yield pd.DataFrame({"a": (codes // n_items).astype(np.int32), "b": (codes % n_items).astype(np.int32),
-                            "n": totals.to_numpy().astype(np.int64)})
+        for receipt, idx, n_r in _receipt_chunks(batches, chunk):
+            present = np.unique(idx // block)
+            for i, bi in enumerate(present):
+                left = _incidence(receipt, idx, n_r, block, int(bi) * block)
+                for bj in present[i:]:
+                    right = left if bj == bi else _incidence(receipt, idx, n_r, block, int(bj) * block)
+                    product = left.T @ right
+                    if bj == bi:
+                        product = np.triu(product, 1)
+                    a, b = np.nonzero(product)
+                    if len(a):
+                        yield pd.DataFrame({"a": (a + bi * block).astype(np.int32),
+                                            "b": (b + bj * block).astype(np.int32),
+                                            "n": product[a, b].astype(np.int64)})
     return count
 
 
@@ -124,16 +156,17 @@ def frequent_pairs(sales: DataFrame, min_support: float) -> tuple[DataFrame, Dat
     counts = item_receipt_counts(items).persist()
     # A pair is no more frequent than either of its items.
     frequent = counts.where(F.col("n_receipts") / F.lit(n_receipts) >= F.lit(min_support))
-    index = frequent.select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("idx")).persist()
+    index = consecutive_index(frequent.select("item"), "item").persist()
     n_frequent = index.count()
     empty = spark.createDataFrame([], "item_a string, item_b string, n_receipts bigint")
     if n_frequent < 2:
         return empty, counts, n_receipts
     joined_index = F.broadcast(index) if n_frequent <= BROADCAST_ITEMS_LIMIT else index
     candidates = items.join(joined_index, "item").select("txn_id", "idx")
-    counter = _pair_count_matrix if n_frequent <= DENSE_ITEMS_LIMIT else _pair_count_sparse
+    counter = (_pair_count_matrix(n_frequent, CHUNK_RECEIPTS) if n_frequent <= DENSE_ITEMS_LIMIT
+               else _pair_count_blocked(n_frequent, DENSE_ITEMS_LIMIT, CHUNK_RECEIPTS))
     partial = (candidates.repartition("txn_id").sortWithinPartitions("txn_id")
-               .mapInPandas(counter(n_frequent), "a int, b int, n long"))
+               .mapInPandas(counter, "a int, b int, n long"))
     summed = partial.groupBy("a", "b").agg(F.sum("n").alias("n_receipts"))
     names_a = index.select(F.col("idx").alias("a"), F.col("item").alias("item_a"))
     names_b = index.select(F.col("idx").alias("b"), F.col("item").alias("item_b"))

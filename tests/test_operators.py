@@ -106,3 +106,12 @@ def test_summary_laws(spark, rows, n_parts):
         k: (counts[k], maxes[k], mins[k]) for k in counts}
     lists = S.daily_item_lists(sales).select(F.sum(F.size("items"))).first()[0]
     assert lists == len(rows)
+
+
+def test_consecutive_index_numbers_in_order(spark):
+    from crumbline.operators.ordered import consecutive_index
+
+    keys = [f"k{i:05d}" for i in range(0, 3000, 7)] + ["", "é", "Z"]
+    df = spark.createDataFrame([(k,) for k in keys], "item string").repartition(9)
+    got = {r.item: r.idx for r in consecutive_index(df, "item").collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
