@@ -23,6 +23,17 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TXN_TEXT = r"^[0-9]{1,18}\z"
 
 
+# A clock time: hour of one or two digits, minutes and optional seconds.
+CLOCK_TEXT = r"^[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?\z"
+
+
+def sale_hour(sale_time: Column) -> Column:
+    """Hour of the day 0-23 of a sale_time written H:MM, HH:MM, H:MM:SS or HH:MM:SS; NULL
+    for any other text, including 24:00:00 and hours above 23."""
+    hour = F.regexp_extract(sale_time, r"^([0-9]{1,2}):", 1).cast("int")
+    return F.when(sale_time.rlike(CLOCK_TEXT) & (hour <= 23), hour)
+
+
 def parse_date(text: Column) -> Column:
     """DATE for text written exactly YYYY-MM-DD that names a real day, else NULL."""
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crumbline.functions.sales import sale_hour
+
 
 def _pair(item: Column | str = "item", txn: Column | str = "txn_id") -> Column:
     return F.struct(F.col(item).alias("item") if isinstance(item, str) else item,
@@ -60,8 +62,15 @@ def sales_on_day(sales: DataFrame, day: str) -> DataFrame:
 
 
 def daily_item_lists(sales: DataFrame) -> DataFrame:
-    """Per sale date, the item of every line (duplicates kept), sorted by code point."""
-    return sales.groupBy("sale_date").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    """Per sale date, the item of every line (duplicates kept), sorted by code point.
+
+    Lines are first counted per (date, item) with map-side combining, so the shuffle into
+    the per-date lists carries one row per distinct item of a day, not one per line; each
+    item is then repeated by its count inside the final list."""
+    runs = sales.groupBy("sale_date", "item").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    per_day = runs.groupBy("sale_date").agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("runs"))
+    return per_day.select("sale_date", F.flatten(F.transform("runs", lambda r: F.array_repeat(r["item"], r["n"])))
+                          .alias("items"))
 
 
 def daily_pairs(sales: DataFrame) -> DataFrame:
@@ -153,6 +162,21 @@ def daily_transaction_counts(sales: DataFrame) -> DataFrame:
     ).withColumn("lines_per_receipt", F.col("n_lines") / F.col("n_receipts"))
 
 
+def hourly_profile(sales: DataFrame) -> DataFrame:
+    """Per hour of the day of sale_time (NULL when the time cannot be read): lines,
+    distinct receipts, distinct items and the hour's share of all lines.
+
+    The distinct counts are planned by Spark as an aggregation on (hour, value) first, so a
+    busy hour is spread over many tasks; the share's total is a window over the at most 25
+    result rows."""
+    per_hour = sales.groupBy(sale_hour(F.col("sale_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("txn_id").alias("n_receipts"),
+        F.count_distinct("item").alias("n_items"),
+    )
+    return per_hour.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy()))
+
+
 def item_first_last_day(sales: DataFrame) -> DataFrame:
     """Per item: first and last sale date, number of distinct sale dates, lines."""
     per_day = sales.groupBy("item", "sale_date").agg(F.count(F.lit(1)).alias("n"))

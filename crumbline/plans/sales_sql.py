@@ -139,6 +139,17 @@ DAILY_DISTINCT_ITEMS_SQL = SALES + """
 SELECT sale_date, count(DISTINCT item) AS n_items, count(*) AS n_lines, list_sort(list(DISTINCT item)) AS items
 FROM sales GROUP BY sale_date"""
 
+HOURLY_SALES_PROFILE_SQL = SALES + """
+, hours AS (
+  SELECT *, CASE WHEN regexp_full_match(sale_time, '[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?')
+                      AND CAST(split_part(sale_time, ':', 1) AS INTEGER) <= 23
+                 THEN CAST(split_part(sale_time, ':', 1) AS INTEGER) END AS hour
+  FROM sales
+)
+SELECT hour, count(*) AS n_lines, count(DISTINCT txn_id) AS n_receipts, count(DISTINCT item) AS n_items,
+       count(*) / sum(count(*)) OVER () AS share
+FROM hours GROUP BY hour"""
+
 ITEM_FIRST_LAST_DAY_SQL = SALES + """
 SELECT item, min(sale_date) AS first_day, max(sale_date) AS last_day, count(DISTINCT sale_date) AS n_days,
        count(*) AS n_lines

@@ -184,3 +184,13 @@ def test_message_decode_classes(spark):
     df = spark.createDataFrame([(str(i), b) for i, (b, _, _) in enumerate(bodies)], "message_id string, data string")
     got = M.decode(df).orderBy(F.col("message_id").cast("int")).select("status", "clientid").collect()
     assert [tuple(r) for r in got] == [(s, c) for _, s, c in bodies]
+
+
+def test_sale_hour(spark):
+    from crumbline.functions.sales import sale_hour
+
+    times = ["07:05:08", "7:05:08", "08:31", "23:59:59", "00:00:00", "24:00:00", "25:10",
+             "12:60:00", "12:30:60", "Time", "", "12:30:00\r", "123:00", "9:5"]
+    df = spark.createDataFrame([(t,) for t in times], "sale_time string")
+    got = [r[0] for r in df.select(sale_hour(F.col("sale_time"))).collect()]
+    assert got == [7, 7, 8, 23, 0, None, None, None, None, None, None, None, None, None]
