@@ -177,6 +177,22 @@ def hourly_profile(sales: DataFrame) -> DataFrame:
     return per_hour.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy()))
 
 
+def item_daily_trend(sales: DataFrame) -> DataFrame:
+    """Per item and sale date it sold on: lines, the item's previous selling day, the lines
+    of that day, the change in lines and the days in between (NULL on its first day).
+
+    Lines are counted per (item, date) first, so the window over each item sees one row
+    per selling day however many lines the item has."""
+    per_day = sales.groupBy("item", "sale_date").agg(F.count(F.lit(1)).alias("n_lines"))
+    by_day = Window.partitionBy("item").orderBy("sale_date")
+    return (per_day
+            .withColumn("prev_day", F.lag("sale_date").over(by_day))
+            .withColumn("prev_n_lines", F.lag("n_lines").over(by_day))
+            .select("item", "sale_date", "n_lines", "prev_day", "prev_n_lines",
+                    (F.col("n_lines") - F.col("prev_n_lines")).alias("change"),
+                    F.datediff("sale_date", "prev_day").alias("days_since_prev")))
+
+
 def item_first_last_day(sales: DataFrame) -> DataFrame:
     """Per item: first and last sale date, number of distinct sale dates, lines."""
     per_day = sales.groupBy("item", "sale_date").agg(F.count(F.lit(1)).alias("n"))

@@ -255,6 +255,11 @@ def daily_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_transaction_counts(sales(spark, data_dir))
 
 
+def item_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and selling day, lines sold and the change from its previous selling day."""
+    return S.item_daily_trend(sales(spark, data_dir))
+
+
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines, receipts and items per hour of the day, over every well-formed line."""
     return S.hourly_profile(sales(spark, data_dir))

@@ -139,6 +139,18 @@ DAILY_DISTINCT_ITEMS_SQL = SALES + """
 SELECT sale_date, count(DISTINCT item) AS n_items, count(*) AS n_lines, list_sort(list(DISTINCT item)) AS items
 FROM sales GROUP BY sale_date"""
 
+ITEM_DAILY_TREND_SQL = SALES + """
+, per_day AS (SELECT item, sale_date, count(*) AS n_lines FROM sales GROUP BY item, sale_date)
+, lagged AS (
+  SELECT item, sale_date, n_lines,
+         lag(sale_date) OVER (PARTITION BY item ORDER BY sale_date) AS prev_day,
+         lag(n_lines) OVER (PARTITION BY item ORDER BY sale_date) AS prev_n_lines
+  FROM per_day
+)
+SELECT item, sale_date, n_lines, prev_day, prev_n_lines, n_lines - prev_n_lines AS change,
+       CAST(sale_date - prev_day AS INTEGER) AS days_since_prev
+FROM lagged"""
+
 HOURLY_SALES_PROFILE_SQL = SALES + """
 , hours AS (
   SELECT *, CASE WHEN regexp_full_match(sale_time, '[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?')

@@ -115,3 +115,19 @@ def test_consecutive_index_numbers_in_order(spark):
     df = spark.createDataFrame([(k,) for k in keys], "item string").repartition(9)
     got = {r.item: r.idx for r in consecutive_index(df, "item").collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_item_daily_trend(spark):
+    d3 = dt.date(2024, 3, 14)
+    rows = [("f", D1, 1, "rye"), ("f", D1, 2, "rye"), ("f", D1, 2, "rye"), ("f", D2, 3, "rye"),
+            ("g", d3, 4, "rye"), ("g", d3, 5, "rye"), ("g", d3, 6, "rye"), ("g", d3, 7, "rye"),
+            ("f", D2, 8, ""), ("g", d3, 9, "bun")]
+    got = {(r.item, r.sale_date): (r.n_lines, r.prev_day, r.prev_n_lines, r.change, r.days_since_prev)
+           for r in S.item_daily_trend(sales_frame(spark, rows)).collect()}
+    assert got == {
+        ("rye", D1): (3, None, None, None, None),
+        ("rye", D2): (1, D1, 3, -2, 1),
+        ("rye", d3): (4, D2, 1, 3, 4),
+        ("", D2): (1, None, None, None, None),
+        ("bun", d3): (1, None, None, None, None),
+    }
