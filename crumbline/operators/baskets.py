@@ -33,14 +33,19 @@ CHUNK_RECEIPTS = 4096
 
 
 def transaction_baskets(sales: DataFrame) -> DataFrame:
-    """Per receipt: earliest sale date, number of dates, lines, sorted items, distinct items."""
-    return sales.groupBy("txn_id").agg(
+    """Per receipt: earliest sale date, number of dates, lines, sorted items, distinct items.
+
+    One aggregation: the distinct item count is taken from the receipt's item list, which
+    the result holds anyway, and the dates from the set of the receipt's dates, so no
+    distinct-aggregate expansion copies every line."""
+    grouped = sales.groupBy("txn_id").agg(
         F.min("sale_date").alias("sale_date"),
-        F.count_distinct("sale_date").alias("n_dates"),
+        F.size(F.collect_set("sale_date")).cast("bigint").alias("n_dates"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("item").alias("n_items"),
         F.sort_array(F.collect_list("item")).alias("items"),
     )
+    return grouped.select("txn_id", "sale_date", "n_dates", "n_lines",
+                          F.size(F.array_distinct("items")).cast("bigint").alias("n_items"), "items")
 
 
 def basket_size_histogram(sales: DataFrame) -> DataFrame:
