@@ -35,8 +35,11 @@ def sale_hour(sale_time: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """DATE for text written exactly YYYY-MM-DD that names a real day, else NULL."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    """DATE for text written exactly YYYY-MM-DD that names a real day, else NULL.
+
+    Once the pattern has fixed the form, a cast to DATE accepts exactly the real days and
+    runs on Spark's own date parser, without a formatter per value."""
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def line_status(value: Column) -> Column:
@@ -59,7 +62,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def typed_fields(value: Column) -> list[Column]:
     """sale_date, sale_time, txn_id and item of a well-formed line."""
     return [
-        F.try_to_date(nth_field(value, 1), "yyyy-MM-dd").alias("sale_date"),
+        nth_field(value, 1).try_cast("date").alias("sale_date"),
         nth_field(value, 2).alias("sale_time"),
         nth_field(value, 3).cast("bigint").alias("txn_id"),
         last_field(value).alias("item"),

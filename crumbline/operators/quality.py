@@ -35,15 +35,16 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-EXPORT_DAY = r"^exports/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
+EXPORT_DAY = r"^exports/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
 
 def export_day(source_file) -> F.Column:
-    """The export day in an ``exports/YYYY/MM/DD/...`` path, NULL for other paths."""
-    text = F.concat_ws(
-        "-", *[F.regexp_extract(source_file, EXPORT_DAY, i) for i in (1, 2, 3)]
-    )
-    return F.when(source_file.rlike(EXPORT_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    """The export day in an ``exports/YYYY/MM/DD/...`` path, NULL for other paths.
+
+    One pattern match per line; a path that does not match gives '', which no date cast
+    accepts."""
+    text = F.replace(F.regexp_extract(source_file, EXPORT_DAY, 1), F.lit("/"), F.lit("-"))
+    return text.try_cast("date")
 
 
 def late_lines(sales: DataFrame) -> DataFrame:
