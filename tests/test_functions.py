@@ -194,3 +194,15 @@ def test_sale_hour(spark):
     df = spark.createDataFrame([(t,) for t in times], "sale_time string")
     got = [r[0] for r in df.select(sale_hour(F.col("sale_time"))).collect()]
     assert got == [7, 7, 8, 23, 0, None, None, None, None, None, None, None, None, None]
+
+
+def test_export_day(spark):
+    import datetime as dt
+
+    from crumbline.operators.quality import export_day
+
+    paths = ["exports/2024/03/09/basket-000.csv", "exports/2024/02/30/a.csv", "exports/2024/3/09/a.csv",
+             "other/2024/03/09/a.csv", "exports/2024/03/09", "s3://b/exports/2024/03/09/a.csv", "", None]
+    df = spark.createDataFrame([(p,) for p in paths], "source_file string")
+    got = [r[0] for r in df.select(export_day(F.col("source_file"))).collect()]
+    assert got == [dt.date(2024, 3, 9), None, None, None, None, None, None, None]
