@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm import decontamination, importance, line_dedup, mixing, near_duplicates, quality_rules, sentence_dedup, token_files
+from crumbline.llm import decontamination, importance, line_dedup, mixing, near_duplicates, quality_rules, repeated_bytes, sentence_dedup, token_files
 from crumbline.llm.tables import read_documents
 
 # Source weights by order of name, repeating, and the mix's size as a share of all words.
@@ -44,13 +44,18 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def documents_as_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place, length and checksum of every document's token ids, as read back from the files."""
-    files = token_files.write_token_files(read_documents(spark, data_dir), tokenizer_path())
-    read = token_files.read_token_files(files)
+def token_summary(docs: DataFrame) -> DataFrame:
+    """Writes ``docs`` as token files; place, length and checksum of every document's ids, as read
+    back from them."""
+    read = token_files.read_token_files(token_files.write_token_files(docs, tokenizer_path()))
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def documents_as_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token files of all documents."""
+    return token_summary(read_documents(spark, data_dir))
+
+
 def target_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> importance.ImportanceModel:
     """A model of the documents labelled as good and not toxic, against all of ``docs``."""
     labels = read_documents(spark, data_dir, "labels")
@@ -73,3 +78,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.duplicate_classes(read_documents(spark, data_dir))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeated_bytes.remove_repeated_bytes(read_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
