@@ -28,9 +28,10 @@ from crumbline.llm.hashing import TextSlice, mix, text_slices
 from crumbline.llm.tables import saved
 
 LENGTH, DIGIT = 200, 40
-# Runs of one first digit that a task sorts at once; more are dealt out by their suffixes' hashes.
+# Runs of one first digit that are sorted together. The suffixes of larger groups are dealt out by
+# hash, each for itself.
 GROUP_RUNS = 1024
-_SORTED_BYTES = 32 << 20
+_SORTED_BYTES = 4 << 20
 
 
 def runs(part: TextSlice) -> tuple[np.ndarray, ...]:
@@ -88,32 +89,47 @@ def _unpack(packed: pa.Array) -> list[bytes]:
 _EDGE = "id long, version long, start long, more long, digit long, part long, parts long, body binary"
 
 
+def _hashes(body: bytes, count: int) -> np.ndarray:
+    at = np.arange(count)
+    return TextSlice(np.frombuffer(body, np.uint8), np.array([0, len(body)]), 0).span_hashes(at, at + LENGTH)
+
+
 def _cut_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the runs that need a closer look, from their documents."""
+    """The runs that need a closer look, from their documents: the run's bytes, or for a large group
+    (``parts`` over 1) a row per suffix with its hash."""
     for batch in batches:
         out: dict[str, list] = {name.split()[0]: [] for name in _EDGE.split(", ")}
-        for doc_id, version, body, edges in zip(*(batch.column(i).to_pylist() for i in (0, 1)), _unpack(batch.column(2)), batch.column(3).to_pylist()):
-            for edge in edges:
-                piece = body[edge["start"] : edge["start"] + edge["more"] + LENGTH]
-                for k in range(edge["parts"]):
-                    for name, value in zip(out, (doc_id, version, edge["start"], edge["more"], edge["digit"], k, edge["parts"], piece)):
-                        out[name].append(value)
+
+        def put(*values) -> None:
+            for column, value in zip(out.values(), values):
+                column.append(value)
+
+        ids, versions, edges = (batch.column(i).to_pylist() for i in (0, 1, 3))
+        for doc_id, version, body, found in zip(ids, versions, _unpack(batch.column(2)), edges):
+            for edge in found:
+                start, more, digit, parts = edge["start"], edge["more"], edge["digit"], edge["parts"]
+                piece = body[start : start + more + LENGTH]
+                if parts == 1:
+                    put(doc_id, version, start, more, digit, 0, parts, piece)
+                else:
+                    for k, h in enumerate(_hashes(piece, more + 1)):
+                        put(doc_id, version, start + k, 0, digit, int(h) % parts, parts, h.tobytes())
         yield pa.record_batch([pa.array(v, pa.binary() if n == "body" else pa.int64()) for n, v in out.items()], names=list(out))
 
 
 def _repeated_suffixes(rows: pa.Table) -> pa.RecordBatch:
     """Stretches of suffixes whose first LENGTH bytes occur in another of the runs."""
-    more, parts, part = (rows.column(c).to_numpy() for c in ("more", "parts", "part"))
-    sizes = more + 1
+    sizes = rows.column("more").to_numpy() + 1
     body = rows.column("body").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(body.buffers()[1], np.int64)[body.offset : body.offset + len(body) + 1]
     text = TextSlice(np.frombuffer(body.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0], 0)
     run = np.repeat(np.arange(len(sizes)), sizes)
     nth = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     at = text.offsets[run] + nth
-    hashes = text.span_hashes(at, at + LENGTH)
-    mine = (hashes % parts[run].astype(np.uint64)).astype(np.int64) == part[run]
-    run, nth, hashes = run[mine], nth[mine], hashes[mine]
+    hashed = rows.column("parts").to_numpy()[run] > 1
+    hashes = np.empty(len(run), np.uint64)
+    hashes[~hashed] = text.span_hashes(at[~hashed], at[~hashed] + LENGTH)
+    hashes[hashed] = text.data[at[hashed][:, None] + np.arange(8)].copy().view(np.uint64).ravel()
     _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     again = counts[which] > 1
     run, nth = run[again], nth[again]
@@ -121,12 +137,8 @@ def _repeated_suffixes(rows: pa.Table) -> pa.RecordBatch:
     new[1:-1] = (run[1:] != run[:-1]) | (nth[1:] != nth[:-1] + 1)
     edges = np.flatnonzero(new)
     first, last = edges[:-1], edges[1:] - 1
-    rows_at = pa.array(run[first])
-    start = rows.column("start").take(rows_at).to_numpy() + nth[first]
-    return pa.record_batch(
-        [rows.column("id").take(rows_at).combine_chunks(), rows.column("version").take(rows_at).combine_chunks(), pa.array(start), pa.array(nth[last] - nth[first])],
-        names=["id", "version", "start", "more"],
-    )
+    ids, versions, starts = (rows.column(c).take(pa.array(run[first])).combine_chunks() for c in ("id", "version", "start"))
+    return pa.record_batch([ids, versions, pa.array(starts.to_numpy() + nth[first]), pa.array(nth[last] - nth[first])], names=["id", "version", "start", "more"])
 
 
 def _sort_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
