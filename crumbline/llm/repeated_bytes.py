@@ -28,9 +28,9 @@ from crumbline.llm.hashing import TextSlice, mix, text_slices
 from crumbline.llm.tables import saved
 
 LENGTH, DIGIT = 200, 40
-# Runs of one first digit that are sorted together. The suffixes of larger groups are dealt out by
-# hash, each for itself.
-GROUP_RUNS = 1024
+# Runs of one first digit that are sorted together, about 4 MB of text. The suffixes of larger
+# groups are dealt out by hash, each for itself.
+GROUP_RUNS = 1 << 14
 _SORTED_BYTES = 4 << 20
 
 
@@ -78,7 +78,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack(texts: pa.Array) -> pa.Array:
     """Texts take half the room in a shuffle when packed well."""
     packer = zstandard.ZstdCompressor(level=1)
-    return pa.array([None if t is None else packer.compress(t.as_buffer()) for t in texts.cast(pa.large_binary())], pa.binary())
+    return pa.array([packer.compress(t) if t is not None else None for t in texts.cast(pa.large_binary()).to_pylist()], pa.binary())
 
 
 def _unpack(packed: pa.Array) -> list[bytes]:
