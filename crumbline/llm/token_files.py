@@ -139,8 +139,8 @@ def write_token_files(
         def encoded() -> Iterator[bytes]:
             for batch in batches:
                 ids.append(batch.column(0))
-                for text in batch.column(1):
-                    yield encoder.encode(text.as_py() or "") + end
+                for text in batch.column(1).to_pylist():
+                    yield encoder.encode(text or "") + end
 
         first = next(iter_rows := encoded(), None)
         if first is None:

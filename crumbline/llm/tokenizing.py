@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -43,6 +44,7 @@ class TextEncoder:
         bare = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = ["".join(part for part, _ in bare.pre_tokenize_str(chr(c))) for c in range(ord(_LAST_LATIN) + 1)]
         self.as_bytes = dict(enumerate(latin))
+        self.code = self.dtype.char
         self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -55,12 +57,13 @@ class TextEncoder:
             return ids
         stem = piece.rstrip(_MARKS)
         letters = stem[1:] if stem[:1] == " " else stem
-        if not letters.isalpha() or max(letters) > _LAST_LATIN:
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= _LAST_LATIN):
             ids = self._whole(piece)
         elif len(stem) < len(piece):
             ids = self._word(stem) + self._word(piece[len(stem) :])
         else:  # letters alone are one part, which the model takes as it is
-            ids = np.array([t.id for t in self.model.tokenize(stem.translate(self.as_bytes))], self.dtype).tobytes()
+            signs = stem.replace(" ", self.as_bytes[32]) if letters.isascii() else stem.translate(self.as_bytes)
+            ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
         if len(self.words) < _CACHED_WORDS:
             self.words[piece] = ids
         return ids
@@ -70,7 +73,8 @@ class TextEncoder:
         if not self.by_word or "\0" in text or _JOINED_SPACE.search(text):
             return self._whole(text)
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        found = list(map(self.words.get, pieces))
-        if None in found:
-            found = [ids if ids is not None else self._word(piece) for piece, ids in zip(pieces, found)]
+        found, at = list(map(self.words.get, pieces)), -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            found[at] = self._word(pieces[at])
         return b"".join(found)
