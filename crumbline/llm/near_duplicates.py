@@ -33,19 +33,20 @@ NEIGHBOURS = 512
 # Words in more than this share of the documents weigh less; all others weigh the same.
 COMMON_SHARE = 0.01
 WORD_BITS = 16
-_VARIATE_BITS = 16
+_VARIATE_BITS = 14
 
 
 def _variates() -> tuple[np.ndarray, ...]:
-    """A table of the random numbers of consistent weighted sampling: r and c from a gamma
-    distribution, beta uniform. Each sample reads it at places of its own."""
+    """Tables of the random numbers of consistent weighted sampling: r and c from a gamma
+    distribution, beta uniform, and what all levels of a run have in common,
+    ``log c - r * (1 - beta)``. Each sample reads them at places of its own."""
     rng = np.random.default_rng(20)
     size = 1 << _VARIATE_BITS
-    r = rng.gamma(2, 1, size).astype(np.float32)
-    return r, 1 / r, np.log(rng.gamma(2, 1, size)).astype(np.float32), rng.random(size, np.float32)
+    r, c, beta = rng.gamma(2, 1, size), rng.gamma(2, 1, size), rng.random(size)
+    return tuple(x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c) - r * (1 - beta)))
 
 
-_R, _INVERSE_R, _LOG_C, _BETA = _variates()
+_R, _INVERSE_R, _BETA, _BASE = _variates()
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,10 +82,13 @@ def _samples(runs: np.ndarray, weights: np.ndarray, before: np.ndarray) -> np.nd
     starts, logs = before[filled], np.log(weights)
     out = np.empty((len(filled), SAMPLES), np.uint64)
     for k in range(SAMPLES):
-        at = (runs * _FACTORS[k]) >> np.uint64(64 - _VARIATE_BITS)
-        r, beta = _R[at], _BETA[at]
-        level = np.floor(logs * _INVERSE_R[at] + beta)
-        lowest = np.minimum.reduceat(_LOG_C[at] - r * (level - beta + 1), starts)
+        at = ((runs * _FACTORS[k]) >> np.uint64(64 - _VARIATE_BITS)).view(np.int64)
+        level = _INVERSE_R.take(at)
+        level *= logs
+        level += _BETA.take(at)
+        np.floor(level, out=level)
+        level *= _R.take(at)
+        lowest = np.minimum.reduceat(_BASE.take(at) - level, starts)
         out[:, k] = mix(lowest.view(np.uint32).astype(np.uint64) + np.uint64(k << 32))
     return out
 
@@ -140,13 +144,19 @@ def sketches(rarity, text: Column) -> Column:
 def similarity(rarity, left: Column, right: Column) -> Column:
     """The weighted Jaccard similarity of two texts."""
 
+    def profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_slices(texts):
+            runs, weights, before = _profile(part, rarity.value)
+            for i in range(len(part)):
+                yield runs[before[i] : before[i + 1]], weights[before[i] : before[i + 1]]
+
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(a, b):
-            (p, v, _), (q, w, _) = (_profile(next(text_slices(pa.array([t.as_py()]))), rarity.value) for t in (x, y))
-            _, i, j = np.intersect1d(p, q, assume_unique=True, return_indices=True)
-            common = float(np.minimum(v[i], w[j]).sum())
+        for (p, v), (q, w) in zip(profiles(a), profiles(b)):
+            at = np.minimum(np.searchsorted(q, p), len(q) - 1)
+            both = q[at] == p
+            common = float(np.minimum(v[both], w[at[both]]).sum())
             out.append(common / max(float(v.sum() + w.sum()) - common, 1e-9))
         return pa.array(out, pa.float64())
 
@@ -157,41 +167,42 @@ def _likely_links(threshold: float):
     """Reads rows ``band, node, samples`` in order of band and yields pairs of nodes that agree in
     enough samples.
 
-    Nodes that agree in nearly all samples form a cluster; a node is paired with the most similar
-    node of each cluster, since the cluster is linked within itself.
+    Nodes that clearly agree form a cluster, and a node is paired once with each cluster that it
+    agrees with: with the lowest clear match, else with the best one. Bands see a large group in
+    different orders, yet mostly choose the same pairs.
     """
-    low, sure = threshold - SLACK, threshold + SLACK / 1.5
+    low, clear = threshold - SLACK, threshold + 0.02
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, nodes, samples, cluster = None, [], np.zeros((2 * NEIGHBOURS, SAMPLES), np.uint8), []
+        band, count = None, 0
+        nodes, cluster = np.zeros((2, 2 * NEIGHBOURS), np.int64)
+        samples = np.zeros((2 * NEIGHBOURS, SAMPLES), np.uint8)
         for batch in batches:
             left, right = [], []
-            for key, node, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for key, node, data in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != band:
-                    band, nodes, cluster = key, [], []
-                elif len(nodes) == len(samples):
-                    nodes, cluster = nodes[NEIGHBOURS:], cluster[NEIGHBOURS:]
-                    samples[:NEIGHBOURS] = samples[NEIGHBOURS:].copy()
-                n, mine = len(nodes), node
-                samples[n] = np.frombuffer(data.as_py(), np.uint8)
-                if n:
-                    first = max(0, n - NEIGHBOURS)
-                    share = (samples[first:n] == samples[n]).mean(axis=1)
-                    seen = set()
-                    for i in np.argsort(-share, kind="stable")[: int((share >= low).sum())].tolist():
-                        other = cluster[first + i]
-                        if other in seen:
-                            continue
-                        seen.add(other)
-                        left.append(min(node, nodes[first + i]))
-                        right.append(max(node, nodes[first + i]))
-                        if share[i] >= sure:
-                            mine = min(mine, other)
-                            if len(seen) == 1:
-                                mine = other
-                nodes.append(node)
-                cluster.append(mine)
-            yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+                    band, count = key, 0
+                elif count == len(samples):
+                    for kept in (nodes, cluster, samples):
+                        kept[:NEIGHBOURS] = kept[NEIGHBOURS:].copy()
+                    count = NEIGHBOURS
+                nodes[count], cluster[count], samples[count] = node, node, np.frombuffer(data, np.uint8)
+                first = max(0, count - NEIGHBOURS)
+                if count:
+                    share = (samples[first:count] == samples[count]).mean(axis=1)
+                    likely = np.flatnonzero(share >= low)
+                    # Clear matches first, by node; then the others by what they share.
+                    order = np.lexsort((np.where(share[likely] >= clear, nodes[first + likely], 0), -np.minimum(share[likely], clear)))
+                    likely = first + likely[order]
+                    _, one_each = np.unique(cluster[likely], return_index=True)
+                    for other in likely[one_each].tolist():
+                        left.append(node)
+                        right.append(int(nodes[other]))
+                        if share[other - first] >= clear:
+                            cluster[first : count + 1][cluster[first : count + 1] == cluster[count]] = cluster[other]
+                count += 1
+            a, b = np.array(left, np.int64), np.array(right, np.int64)
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     return link
 
@@ -228,7 +239,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     pairs = saved(candidates.mapInArrow(_likely_links(threshold), "a long, b long").where("a < b").distinct(), "text-pairs")
 
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = saved(rows.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    # Their number grows with the corpus: no broadcast, however few they are here.
+    texts = saved(rows.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     compared = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
