@@ -21,9 +21,9 @@ from crumbline.llm.hashing import TextSlice, mix, shingle_hashes, text_slices
 from crumbline.llm.tables import saved
 
 WIDTH = 5
-# 18 bands of 5 samples: at a similarity of 0.8, one pair in 1,000 shares no band.
-BANDS, ROWS = 18, 5
-SAMPLES = BANDS * ROWS
+# 13 bands of 4 samples: at a similarity of 0.8, one pair in 1,000 shares no band. The other
+# samples only sharpen the estimate of what two texts have in common.
+BANDS, ROWS, SAMPLES = 13, 4, 90
 # Candidates this far below the threshold in common samples aren't compared. The share of common
 # samples strays from the similarity by 0.04 on average.
 SLACK = 0.12
@@ -132,7 +132,7 @@ def sketches(rarity, text: Column) -> Column:
             samples = _samples(runs, weights, before)
             bands = np.zeros((len(samples), BANDS), np.uint64)
             for k in range(ROWS):
-                bands = mix(bands + samples[:, k::ROWS])
+                bands = mix(bands + samples[:, k : BANDS * ROWS : ROWS])
             small = (samples >> np.uint64(56)).astype(np.uint8)
             for i, row in enumerate(np.flatnonzero(np.diff(before)).tolist()):
                 out[part.first + row] = {"bands": bands[i].view(np.int64), "samples": small[i].tobytes()}
