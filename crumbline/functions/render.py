@@ -2,11 +2,9 @@
 
 Quoting follows Python 3 string display: single quotes, or double quotes when the text
 holds ' and no "; backslash, the enclosing quote, tab, newline and carriage return are
-escaped with a backslash, and the remaining non-printable characters (controls, format
-characters, unassigned code points and every space other than ' ') become \\xhh, \\uhhhh
-or \\Uhhhhhhhh. Everything is a JVM-side column expression, so character categories come
-from the JVM's Unicode tables; a character assigned only in a newer Unicode version than the
-JVM knows is escaped.
+escaped with a backslash, and the remaining non-printable characters (controls, format and
+private-use characters and every space other than ' ') become \\xhh, \\uhhhh or \\Uhhhhhhhh.
+Characters that the JVM's Unicode tables don't know, such as new emoji, stay as they are.
 """
 
 from __future__ import annotations
@@ -14,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python does not print as they are: categories C* and Z* except the ASCII space.
-NON_PRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+# Characters Python does not print as they are, except the ASCII space.
+NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Z}&&[^ ]]"
 
 
 def _escape_code_point(ch: Column) -> Column:

@@ -54,17 +54,12 @@ def line_status(value: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``status`` to every line; the typed fields are added by :func:`typed_fields`."""
-    return lines.withColumn("status", line_status(F.col(value_col)))
-
-
 def typed_fields(value: Column) -> list[Column]:
     """sale_date, sale_time, txn_id and item of a well-formed line."""
     return [
         nth_field(value, 1).try_cast("date").alias("sale_date"),
         nth_field(value, 2).alias("sale_time"),
-        nth_field(value, 3).cast("bigint").alias("txn_id"),
+        nth_field(value, 3).try_cast("bigint").alias("txn_id"),
         last_field(value).alias("item"),
     ]
 
@@ -81,3 +76,13 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
     return lines.select("source_file", "line_no", "value", status.alias("reason")).where(
         ~F.col("reason").isin(OK, EMPTY)
     )
+
+
+def classified_rows(lines: DataFrame) -> DataFrame:
+    """Every non-empty line once, with its ``outcome``: typed fields for well-formed lines, the raw
+    ``value`` for the others."""
+    value, ok = F.col("value"), F.col("outcome") == OK
+    checked = lines.withColumn("outcome", line_status(value)).where(F.col("outcome") != EMPTY)
+    names = ("sale_date", "sale_time", "txn_id", "item")
+    typed = [F.when(ok, field).alias(name) for name, field in zip(names, typed_fields(value))]
+    return checked.select("source_file", "line_no", "outcome", *typed, F.when(~ok, value).alias("value"))

@@ -30,4 +30,5 @@ def count_line_word(line: Column) -> Column:
 
 
 def count_line_n(line: Column) -> Column:
-    return F.regexp_extract(line, COUNT_LINE, 2).cast("bigint")
+    """The count, null if it doesn't fit a bigint."""
+    return F.regexp_extract(line, COUNT_LINE, 2).try_cast("bigint")

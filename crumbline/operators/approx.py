@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.session import ship_package
 
 # Relative standard error of HyperLogLog++ for per-day distinct counts (about 0.8%
 # observed as one standard deviation), well inside a 5% tolerance.
@@ -72,7 +71,6 @@ def heavy_hitters(df: DataFrame, column: str, phi: float, epsilon: float) -> Dat
     at most ceil(1/epsilon) rows per task, whatever the data size.
     """
     capacity = math.ceil(1 / epsilon)
-    ship_package(df.sparkSession)
     summaries = df.select(F.col(column).alias("key")).mapInPandas(
         _misra_gries("key", capacity), "key string, n long, is_total boolean"
     )

@@ -3,10 +3,9 @@
 A receipt is a distinct txn_id among well-formed lines; its item set is its distinct
 items. Pair counting never emits a row per pair of a receipt: receipts are reduced to
 distinct (receipt, item) rows, restricted to items that can still reach the support
-threshold, and each task adds its receipts into one item-by-item count matrix as
-matrix products, so what crosses the shuffle is at most one matrix per task. For many
-candidate items the products are taken block by block and their non-zero counts are
-added up by Spark's partial aggregation.
+threshold, and counted as matrix products of whole chunks of receipts, one pair of item
+blocks at a time. Only non-zero counts leave a task, and Spark's partial aggregation adds
+them up.
 """
 
 from __future__ import annotations
@@ -19,14 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.operators.ordered import consecutive_index
-from crumbline.session import ship_package
-
-# Largest list of frequent items that is broadcast to the pair counter; above it the
-# candidate items are joined with a shuffle instead.
-BROADCAST_ITEMS_LIMIT = 100_000
-# Candidate items up to which each task counts pairs in one dense matrix (2048 x 2048
-# int64 is 32 MiB); above it the item space is cut into blocks of this many items.
-DENSE_ITEMS_LIMIT = 2048
+
+# Items per side of one count matrix: 2048 x 2048 float32 is 16 MiB.
+BLOCK_ITEMS = 2048
 # Receipts per matrix product: bounds the receipt-by-item matrix to 4096 x 2048 float32
 # (32 MiB) and keeps its counts exact in float32.
 CHUNK_RECEIPTS = 4096
@@ -113,19 +107,7 @@ def _incidence(receipt: np.ndarray, idx: np.ndarray, n_receipts: int, width: int
     return m
 
 
-def _pair_count_matrix(n_items: int, chunk: int):
-    """Per task, one dense item-by-item matrix of receipt counts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matrix = np.zeros((n_items, n_items), dtype=np.int64)
-        for receipt, idx, n_r in _receipt_chunks(batches, chunk):
-            incidence = _incidence(receipt, idx, n_r, n_items)
-            matrix += (incidence.T @ incidence).astype(np.int64)
-        a, b = np.nonzero(np.triu(matrix, 1))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": matrix[a, b]})
-    return count
-
-
-def _pair_count_blocked(n_items: int, block: int, chunk: int):
+def _pair_counts(block: int, chunk: int):
     """Per chunk of receipts, the item-by-item counts one pair of item blocks at a time:
     the product of two column blocks of the receipt-by-item matrix. Memory stays at two
     blocks and one block product; only non-zero counts are emitted, and Spark's partial
@@ -154,29 +136,20 @@ def frequent_pairs(sales: DataFrame, min_support: float) -> tuple[DataFrame, Dat
     Returns (pairs, item counts, number of receipts). Pairs have item_a < item_b by code
     point and ``n_receipts``; item counts cover every item.
     """
-    spark = sales.sparkSession
-    ship_package(spark)
     items = receipt_items(sales).persist()
     n_receipts = items.select(F.count_distinct("txn_id")).first()[0]
     counts = item_receipt_counts(items).persist()
     # A pair is no more frequent than either of its items.
     frequent = counts.where(F.col("n_receipts") / F.lit(n_receipts) >= F.lit(min_support))
     index = consecutive_index(frequent.select("item"), "item").persist()
-    n_frequent = index.count()
-    empty = spark.createDataFrame([], "item_a string, item_b string, n_receipts bigint")
-    if n_frequent < 2:
-        return empty, counts, n_receipts
-    joined_index = F.broadcast(index) if n_frequent <= BROADCAST_ITEMS_LIMIT else index
-    candidates = items.join(joined_index, "item").select("txn_id", "idx")
-    counter = (_pair_count_matrix(n_frequent, CHUNK_RECEIPTS) if n_frequent <= DENSE_ITEMS_LIMIT
-               else _pair_count_blocked(n_frequent, DENSE_ITEMS_LIMIT, CHUNK_RECEIPTS))
+    candidates = items.join(index, "item").select("txn_id", "idx")
     partial = (candidates.repartition("txn_id").sortWithinPartitions("txn_id")
-               .mapInPandas(counter, "a int, b int, n long"))
+               .mapInPandas(_pair_counts(BLOCK_ITEMS, CHUNK_RECEIPTS), "a int, b int, n long"))
     summed = partial.groupBy("a", "b").agg(F.sum("n").alias("n_receipts"))
     names_a = index.select(F.col("idx").alias("a"), F.col("item").alias("item_a"))
     names_b = index.select(F.col("idx").alias("b"), F.col("item").alias("item_b"))
-    pairs = summed.join(F.broadcast(names_a) if n_frequent <= BROADCAST_ITEMS_LIMIT else names_a, "a") \
-                  .join(F.broadcast(names_b) if n_frequent <= BROADCAST_ITEMS_LIMIT else names_b, "b") \
+    pairs = summed.join(names_a, "a") \
+                  .join(names_b, "b") \
                   .where(F.col("n_receipts") / F.lit(n_receipts) >= F.lit(min_support)) \
                   .select("item_a", "item_b", F.col("n_receipts").cast("bigint").alias("n_receipts"))
     return pairs, counts, n_receipts

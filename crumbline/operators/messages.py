@@ -14,10 +14,6 @@ from crumbline.functions import messages as M
 from crumbline.functions.keys import client_key
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    return M.decode(messages)
-
-
 def decode_report(messages: DataFrame) -> DataFrame:
     return M.decode(messages).select("message_id", "publish_time", "status", "clientid")
 
@@ -33,13 +29,15 @@ def keyed_records(messages: DataFrame) -> DataFrame:
         "message_id", "publish_time", "clientid", F.col("data").alias("record"))
 
 
-def unique_ok(messages: DataFrame) -> DataFrame:
-    """Messages with status 'ok', one row per message_id."""
-    return M.decode(messages.dropDuplicates(["message_id"])).where(F.col("status") == M.OK)
+def unique_ok(messages: DataFrame, *columns) -> DataFrame:
+    """``message_id, publish_time`` and ``columns`` of messages with status 'ok', one row per
+    message_id. Only these columns are shuffled."""
+    ok = M.decode(messages).where(F.col("status") == M.OK)
+    return ok.select("message_id", "publish_time", *columns).dropDuplicates(["message_id"])
 
 
 def client_counts(messages: DataFrame) -> DataFrame:
-    return unique_ok(messages).groupBy("clientid").agg(
+    return unique_ok(messages, "clientid").groupBy("clientid").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("publish_time").alias("first_time"),
         F.max("publish_time").alias("last_time"),
@@ -49,22 +47,19 @@ def client_counts(messages: DataFrame) -> DataFrame:
 def client_lists(messages: DataFrame) -> DataFrame:
     """Per client, every message (publish_time, message_id, record) in publish order."""
     entry = F.struct("publish_time", "message_id", F.col("data").alias("record"))
-    return unique_ok(messages).groupBy("clientid").agg(
+    return unique_ok(messages, "clientid", "data").groupBy("clientid").agg(
         F.count(F.lit(1)).alias("n_messages"), F.sort_array(F.collect_list(entry)).alias("messages"))
 
 
 def type_daily_counts(messages: DataFrame) -> DataFrame:
-    ok = unique_ok(messages)
-    return ok.groupBy(
-        F.to_date("publish_time").alias("day"), M.string_member(F.col("body"), "type").alias("type")
-    ).agg(F.count(F.lit(1)).alias("n_messages"))
+    ok = unique_ok(messages, M.string_member(F.col("body"), "type").alias("type"))
+    return ok.groupBy(F.to_date("publish_time").alias("day"), "type").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def basket_items(messages: DataFrame) -> DataFrame:
     """Per item named in basket messages: mentions, and messages mentioning it."""
-    ok = unique_ok(messages)
-    baskets = ok.where(M.string_member(F.col("body"), "type") == "basket").select(
-        "message_id", F.explode(M.string_elements(F.col("body"), "items")).alias("item"))
+    named = F.when(M.string_member(F.col("body"), "type") == "basket", M.string_elements(F.col("body"), "items"))
+    baskets = unique_ok(messages, named.alias("items")).select("message_id", F.explode("items").alias("item"))
     per_message = baskets.groupBy("item", "message_id").agg(F.count(F.lit(1)).alias("k"))
     return per_message.groupBy("item").agg(
         F.sum("k").cast("bigint").alias("n_mentions"), F.count(F.lit(1)).alias("n_messages"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crumbline.functions.keys import spelling_key
 from crumbline.functions.sales import line_status
-from crumbline.session import ship_package
 
 
 def validation_summary(lines: DataFrame) -> DataFrame:
@@ -61,7 +60,6 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
 
     Lines are reduced to distinct items with their line counts before the key is
     computed, so the key function only sees the catalogue, not every line."""
-    ship_package(sales.sparkSession)
     per_item = sales.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     keyed = per_item.withColumn("spelling_key", spelling_key(F.col("item")))
     return keyed.groupBy("spelling_key").agg(

@@ -7,14 +7,16 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crumbline import schemas
 from crumbline.functions import render
 from crumbline.functions.lines import first_field
-from crumbline.functions.sales import quarantine_rows, sales_rows
+from crumbline.functions.sales import classified_rows, quarantine_rows, sales_rows
 from crumbline.operators import approx, baskets, quality
 from crumbline.operators import sales as S
 from crumbline.session import run_dir
@@ -36,32 +38,31 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest and quarantine
 
-def write_quarantine(lines: DataFrame, path: str) -> str:
-    quarantine_rows(lines).write.mode("errorifexists").parquet(path)
+def ingest_sales(lines: DataFrame, path: str) -> str:
+    """Parse and validate every line once into a table partitioned by outcome and sale_date.
+
+    Well-formed lines become typed rows, malformed ones keep their text. Rows of one date are
+    brought together before the write, so that a date has few files."""
+    rows = classified_rows(lines).hint("rebalance", F.col("outcome"), F.col("sale_date"))
+    rows.write.mode("errorifexists").partitionBy("outcome", "sale_date").parquet(path)
     return path
 
 
-def ingest_sales(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse and validate every line once: typed rows go to ``<out>/sales`` partitioned by
-    sale_date, malformed lines to ``<out>/quarantine``. Returns both paths."""
-    sales_path, quarantine_path = f"{out_dir}/sales", f"{out_dir}/quarantine"
-    write_quarantine(lines, quarantine_path)
-    (sales_rows(lines, keep=("source_file", "line_no", "value"))
-        .sortWithinPartitions("sale_date")
-        .write.mode("errorifexists").partitionBy("sale_date").parquet(sales_path))
-    return sales_path, quarantine_path
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of an ingest; none if no line was well-formed."""
+    rows = spark.read.schema(schemas.INGESTED_SALES).parquet(path).where(F.col("outcome") == "ok")
+    return rows.select("source_file", "line_no", "sale_date", "sale_time", "txn_id", "item")
 
 
-def read_ingested(spark: SparkSession, sales_path: str) -> DataFrame:
-    return spark.read.parquet(sales_path)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines of an ingest, with the reason."""
+    rows = spark.read.schema(schemas.INGESTED_SALES).parquet(path).where(F.col("outcome") != "ok")
+    return rows.select("source_file", "line_no", "value", F.col("outcome").alias("reason"))
 
 
 def sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed sales rows with their origin; malformed lines are quarantined and the rows are
-    written as a table partitioned by sale_date, then read back from it."""
-    sales_path, _ = ingest_sales(basket_lines(spark, data_dir), run_dir(spark, "sales_ingest"))
-    return read_ingested(spark, sales_path).select(
-        "source_file", "line_no", "sale_date", "sale_time", "txn_id", "item")
+    """Typed sales rows with their origin, read back from the table that the ingest writes."""
+    return read_ingested(spark, ingest_sales(basket_lines(spark, data_dir), f"{run_dir(spark, 'sales_ingest')}/lines"))
 
 
 def malformed_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,8 @@ def validate_sales_export(lines: DataFrame, report_path: str, strict: bool = Tru
 def sales_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per outcome ('ok', 'empty', 'field_count', 'bad_date', 'bad_txn')."""
     result = validate_sales_export(basket_lines(spark, data_dir), run_dir(spark, "sales_validation"), strict=False)
+    if result.failed:
+        logging.getLogger(__name__).warning("the export has malformed lines; report at %s", result.report_path)
     return result.report
 
 
@@ -125,8 +128,13 @@ def day_item_txn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.day_item_txn_pairs(sales(spark, data_dir))
 
 
+def sales_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Typed rows of one sale date. Parquet can skip row groups by the start of a line."""
+    return sales_rows(basket_lines(spark, data_dir).where(F.col("value").startswith(f"{day},")))
+
+
 def sales_on_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return S.sales_on_day(sales(spark, data_dir), day)
+    return S.sales_on_day(sales_of_day(spark, data_dir, day), day)
 
 
 def monthly_file_scan(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_MONTH_PATTERN) -> DataFrame:
@@ -136,18 +144,17 @@ def monthly_file_scan(spark: SparkSession, data_dir: str, pattern: str = DEFAULT
 
 # ---------------------------------------------------------------- item reports
 
-def _summary_table(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    S.item_summary(sales_rows(lines)).write.parquet(f"{out}/table")
+def _summary_table(spark: SparkSession, typed: DataFrame, out: str) -> DataFrame:
+    S.item_summary(typed).write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: lines, max and min receipt. Quarantines malformed lines and writes the
     text report ('ITEM', {'count': [N], 'max': [MAX], 'min': [MIN]}) as part files."""
-    lines = basket_lines(spark, data_dir)
     out = run_dir(spark, "item_summary")
-    write_quarantine(lines, f"{out}/quarantine")
-    summary = _summary_table(spark, lines, out)
+    ingested = ingest_sales(basket_lines(spark, data_dir), f"{out}/lines")
+    summary = _summary_table(spark, read_ingested(spark, ingested), out)
     write_item_summary_report(summary, f"{out}/report")
     return summary
 
@@ -164,7 +171,7 @@ def write_item_summary_report(summary: DataFrame, path: str, overwrite: bool = F
 def item_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item summary as report lines, written as part files and read back."""
     out = run_dir(spark, "item_summary_lines")
-    summary = _summary_table(spark, basket_lines(spark, data_dir), out)
+    summary = _summary_table(spark, sales(spark, data_dir), out)
     path = write_item_summary_report(summary, f"{out}/report")
     return read_lines(spark, path).select(F.col("value").alias("line"))
 
@@ -221,10 +228,9 @@ def item_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale date, every line's item; quarantines malformed lines and writes
     ('YYYY-MM-DD', ['ITEM', ...]) lines."""
-    lines = basket_lines(spark, data_dir)
     out = run_dir(spark, "daily_item_lists")
-    write_quarantine(lines, f"{out}/quarantine")
-    S.daily_item_lists(sales_rows(lines)).write.parquet(f"{out}/table")
+    ingested = ingest_sales(basket_lines(spark, data_dir), f"{out}/lines")
+    S.daily_item_lists(read_ingested(spark, ingested)).write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
     write_day_lists_report(table, f"{out}/report")
     return table
@@ -236,7 +242,7 @@ def write_day_lists_report(day_lists: DataFrame, path: str, overwrite: bool = Fa
 
 
 def day_extract(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return S.day_extract(sales(spark, data_dir), day)
+    return S.day_extract(sales_of_day(spark, data_dir, day), day)
 
 
 def daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +342,7 @@ def approx_heavy_items(spark: SparkSession, data_dir: str, phi: float = 0.01, ep
 
 @dataclass
 class SalesReports:
-    sales_path: str
-    quarantine_path: str
+    ingest_path: str
     item_summary_path: str
     daily_item_lists_path: str
     extract: DataFrame
@@ -352,8 +357,8 @@ def run_sales_reports(spark: SparkSession, input_path: str, output_path: str, da
     table, so validation runs once and the extract reads only its day's folder.
     """
     lines = spark.read.parquet(input_path)
-    sales_path, quarantine_path = ingest_sales(lines, f"{output_path}/ingest")
-    typed = read_ingested(spark, sales_path)
+    ingest_path = ingest_sales(lines, f"{output_path}/lines")
+    typed = read_ingested(spark, ingest_path)
     summary_path = f"{output_path}/item_summary"
     lists_path = f"{output_path}/daily_item_lists"
     S.item_summary(typed).write.parquet(f"{summary_path}/table")
@@ -367,7 +372,7 @@ def run_sales_reports(spark: SparkSession, input_path: str, output_path: str, da
               .unionByName(day_lists.select(F.lit("daily_item_lists").alias("report")))
               .unionByName(extract.select(F.lit("day_extract").alias("report")))
               .groupBy("report").agg(F.count(F.lit(1)).alias("n_rows")))
-    return SalesReports(sales_path, quarantine_path, summary_path, lists_path, extract, counts)
+    return SalesReports(ingest_path, summary_path, lists_path, extract, counts)
 
 
 def sales_reports_run(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

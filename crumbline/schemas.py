@@ -9,6 +9,10 @@ MESSAGE_LOG = "message_id string, publish_time timestamp, data string"
 # Typed tables.
 SALES = "source_file string, line_no bigint, sale_date date, sale_time string, txn_id bigint, item string"
 QUOTES = "date timestamp, btc decimal(38,9), usd decimal(38,9), eur decimal(38,9)"
-QUARANTINE = "source_file string, line_no bigint, value string, reason string"
+# What an ingest writes: typed fields of well-formed lines, the text of the others.
+INGESTED_SALES = (
+    "source_file string, line_no bigint, sale_time string, txn_id bigint, item string, value string, "
+    "outcome string, sale_date date"
+)
 
 AMOUNT = "decimal(38,9)"

@@ -48,10 +48,10 @@ def brute_sets(receipts, min_support, max_size=None):
     return {c: m for c, m in counts.items() if m / n >= min_support}, n
 
 
-@pytest.mark.parametrize("dense_limit,chunk", [(baskets.DENSE_ITEMS_LIMIT, baskets.CHUNK_RECEIPTS), (4, 5), (1, 1)])
-def test_frequent_pairs_brute_force(spark, monkeypatch, dense_limit, chunk):
+@pytest.mark.parametrize("block,chunk", [(baskets.BLOCK_ITEMS, baskets.CHUNK_RECEIPTS), (4, 5), (1, 1)])
+def test_frequent_pairs_brute_force(spark, monkeypatch, block, chunk):
     # Small limits take the blocked product and cut receipts into many chunks.
-    monkeypatch.setattr(baskets, "DENSE_ITEMS_LIMIT", dense_limit)
+    monkeypatch.setattr(baskets, "BLOCK_ITEMS", block)
     monkeypatch.setattr(baskets, "CHUNK_RECEIPTS", chunk)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # receipts cross batches
     try:

@@ -5,7 +5,6 @@ import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.functions import messages as M
@@ -86,20 +85,11 @@ def test_field_access_matches_str_split(spark, values):
         assert row[3] == parts
 
 
-def _jvm_knows(ch):
-    # The JVM's Unicode tables can be older than Python's; a character assigned only in the
-    # newer version is printable to Python but unassigned (so escaped) to the JVM.
-    if unicodedata.category(ch) == "Cn":
-        return True
-    jvm = SparkSession.getActiveSession()._jvm
-    return jvm.java.lang.Character.getType(ord(ch)) != 0
-
-
 # Python 3's repr() is the display rule the text reports follow.
 odd_text = st.text(
     alphabet=st.one_of(
         st.sampled_from(list("ab '\"\\\t\n\r\x00\x7f é​ ﻿")),
-        st.characters(codec="utf-8").filter(_jvm_knows),
+        st.characters(codec="utf-8", exclude_categories=["Cn", "Cs"]),
     ),
     max_size=12,
 )

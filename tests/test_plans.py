@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from crumbline.functions.sales import sales_rows
 from crumbline.operators import sales as S
+from crumbline.operators.messages import client_counts
 from crumbline.plans import sales_jobs
-from crumbline.sources.tables import scan_files
+from crumbline.sources.tables import read_table, scan_files
 from tests.helpers import scan_metrics
 
 
@@ -46,11 +47,12 @@ def test_daily_line_counts_reads_one_column(spark, sf001):
 
 
 def test_day_filter_prunes_partitions(spark, sf001, scratch):
-    sales_path, _ = sales_jobs.ingest_sales(basket_lines(spark, sf001), scratch)
+    sales_path = sales_jobs.ingest_sales(basket_lines(spark, sf001), scratch)
     typed = sales_jobs.read_ingested(spark, sales_path)
     text = plan(S.day_extract(typed, "2024-03-09"))
-    assert "PartitionFilters: [isnotnull(sale_date" in text
-    assert "2024-03-09" in text.split("PartitionFilters:")[1].split("\n")[0] or "19791" in text
+    filters = text.split("PartitionFilters:")[1].split("\n")[0]
+    assert "isnotnull(sale_date" in filters and "outcome" in filters
+    assert "2024-03-09" in filters or "19791" in text
     assert [m["numPartitions"] for m in scan_metrics(S.sales_on_day(typed, "2024-03-09"))] == [1]
 
 
@@ -70,3 +72,13 @@ def test_day_folders_read_one_folder(spark, sf001, scratch):
     want = S.sales_on_day(sales_rows(basket_lines(spark, sf001), keep=("source_file", "line_no", "value")),
                           "2024-03-09").count()
     assert df.count() == want
+
+
+def test_client_counts_do_not_shuffle_message_bodies(spark, sf001):
+    text = plan(client_counts(read_table(spark, sf001, "message_log")))
+    exchanges = [line for line in text.splitlines() if "Exchange" in line]
+    assert exchanges and "first(data" not in text
+
+
+def test_day_reaches_the_scan(spark, sf001):
+    assert "StringStartsWith(value,2024-03-09,)" in plan(sales_jobs.sales_on_day(spark, sf001))
