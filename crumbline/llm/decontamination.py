@@ -54,8 +54,13 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(shingle_hashes(words, np.array([0, len(words)]), WIDTH)[0]) if len(words) else words
 
 
+def _held(known: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Which of ``known`` are among ``terms``; both sorted, ``terms`` not empty."""
+    return terms[np.minimum(np.searchsorted(terms, known), len(terms) - 1)] == known
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> float:
-    return float(np.isin(part, whole).mean()) if len(part) else 1.0
+    return float(_held(part, whole).mean()) if len(part) else 1.0
 
 
 @dataclass
@@ -138,10 +143,10 @@ def _search(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> Iterator
         shingles = None
         for block in blocks:
             known, best = index.blocks[block]
-            if best[np.isin(known, terms, assume_unique=True)].sum() < index.threshold:
+            if best[_held(known, terms)].sum() < index.threshold:
                 continue
             for item in index.items[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS]:
-                score = float(item.scores[np.isin(item.terms, terms, assume_unique=True)].sum())
+                score = float(item.scores[_held(item.terms, terms)].sum())
                 if score >= index.threshold:
                     shingles = _shingles(text) if shingles is None else shingles
                     yield row, item, score, _share(item.question, shingles), _share(item.answer, terms)

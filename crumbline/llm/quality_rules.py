@@ -86,7 +86,7 @@ def standard_rules(text_col: str = "text") -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") * 10 > n),
         Rule("repeated_lines", F.col("n_dup_lines") * 5 > F.size(F.split(text, "\n")) * 2),
-        Rule("word_length", ~(F.col("word_chars") / n).between(2, 20)),
+        Rule("word_length", ~F.col("word_chars").between(n * 2, n * 20)),
         Rule("few_letters", F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) * 10 < F.col("word_chars") * 6),
         Rule("cut_lines", F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)$")) * 10 > F.size(F.split(text, "\n")) * 3),
         Rule("very_long_word", text.rlike(f"[^{WHITE}]{{1000}}")),
