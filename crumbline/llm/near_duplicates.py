@@ -21,9 +21,9 @@ from crumbline.llm.hashing import TextSlice, mix, shingle_hashes, text_slices
 from crumbline.llm.tables import saved
 
 WIDTH = 5
-# 13 bands of 4 samples: at a similarity of 0.8, one pair in 1,000 shares no band. The other
-# samples only sharpen the estimate of what two texts have in common.
-BANDS, ROWS, SAMPLES = 13, 4, 90
+# 10 bands of 3 samples: at a similarity of 0.8, fewer than one pair in 1,000 shares no band. The
+# other samples only sharpen the estimate of what two texts have in common.
+BANDS, ROWS, SAMPLES = 10, 3, 90
 # Candidates this far below the threshold in common samples aren't compared. The share of common
 # samples strays from the similarity by 0.04 on average.
 SLACK = 0.12
