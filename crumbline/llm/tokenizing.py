@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -14,10 +16,24 @@ from tokenizers import Tokenizer, pre_tokenizers
 _JOINED_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 # Marks that end a word. A run of them is a part of its own.
 _MARKS = ".,:;!?%*#$&|"
-_LAST_LATIN = "ɏ"
+_NOT_LATIN = re.compile("[^\0-ɏ]")
 _CACHED_WORDS = 1_000_000
 
 
+class _Known(dict):
+    """What ``find`` gives for each key, kept for the first _CACHED_WORDS keys."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.find(key)
+        if len(self) < _CACHED_WORDS:
+            self[key] = found
+        return found
+
+
 class TextEncoder:
     """Token ids of texts as packed integers, equal to those of ``Tokenizer.encode`` without special
     tokens added.
@@ -41,40 +57,32 @@ class TextEncoder:
             and not spec.get("normalizer")
             and not spec.get("post_processor")
         )
+        # The sign that stands for each byte in the vocabulary, for the bytes that UTF-8 has.
         bare = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        latin = ["".join(part for part, _ in bare.pre_tokenize_str(chr(c))) for c in range(ord(_LAST_LATIN) + 1)]
-        self.as_bytes = dict(enumerate(latin))
+        signs = {}
+        for char in [*map(chr, range(0x800)), *map(chr, range(0x800, 0xD800, 0x40)), *map(chr, range(0xE000, 0x110000, 0x1000))]:
+            signs |= zip(char.encode(), "".join(part for part, _ in bare.pre_tokenize_str(char)))
+        self.signs = "".join(signs.get(byte, "\ufffe") for byte in range(256))
         self.code = self.dtype.char
-        self.words: dict[str, bytes] = {}
+        self.words = _Known(self._word)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _word(self, piece: str) -> bytes:
         """Ids of a piece between two cuts."""
-        ids = self.words.get(piece)
-        if ids is not None:
-            return ids
         stem = piece.rstrip(_MARKS)
-        letters = stem[1:] if stem[:1] == " " else stem
-        if not letters.isalpha() or not (letters.isascii() or max(letters) <= _LAST_LATIN):
-            ids = self._whole(piece)
-        elif len(stem) < len(piece):
-            ids = self._word(stem) + self._word(piece[len(stem) :])
-        else:  # letters alone are one part, which the model takes as it is
-            signs = stem.replace(" ", self.as_bytes[32]) if letters.isascii() else stem.translate(self.as_bytes)
-            ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
-        if len(self.words) < _CACHED_WORDS:
-            self.words[piece] = ids
-        return ids
+        if not stem.removeprefix(" ").isalpha() or _NOT_LATIN.search(stem):
+            return self._whole(piece)
+        if len(stem) < len(piece):
+            return self.words[stem] + self.words[piece[len(stem) :]]
+        # Letters alone are one part, which the model takes as it is.
+        signs, _ = charmap_decode(piece.encode(), "strict", self.signs)
+        return array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, packed as ``dtype``."""
         if not self.by_word or "\0" in text or _JOINED_SPACE.search(text):
             return self._whole(text)
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        found, at = list(map(self.words.get, pieces)), -1
-        for _ in range(found.count(None)):
-            at = found.index(None, at + 1)
-            found[at] = self._word(pieces[at])
-        return b"".join(found)
+        return b"".join(map(self.words.__getitem__, pieces))
