@@ -82,9 +82,10 @@ def fit(docs: DataFrame, targets: list[int], recall: float = 0.985, id_col: str
         yield pa.record_batch([pa.array(used), pa.array(raw[used]), pa.array(target[used])], names=["bucket", "raw", "target"])
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    counts = rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toPandas()
+    summed = rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
+    bucket, *counts = (column.to_numpy() for column in summed.toArrow().columns)
     raw, target = np.zeros((2, 1 << BUCKET_BITS))
-    raw[counts["bucket"]], target[counts["bucket"]] = counts.iloc[:, 1], counts.iloc[:, 2]
+    raw[bucket], target[bucket] = counts
     scaled = target * (raw.sum() / max(target.sum(), 1.0))
     ratio = np.log((scaled + PRIOR) / (raw + PRIOR)).astype(np.float32)
 
