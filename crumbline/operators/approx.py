@@ -1,87 +1,42 @@
 """Approximate aggregates: distinct counts, heavy hitters and quantiles in one pass.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) whose registers
-are merged map-side, quantiles use Spark's mergeable quantile summary
-(``percentile_approx``), and heavy hitters use Misra-Gries summaries built per task
-and merged after the shuffle.
+All of them use Spark's own sketches, which are filled by every task and merged after the
+shuffle, so that a hot key costs one sketch per task.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Relative standard error of HyperLogLog++ for per-day distinct counts (about 0.8%
-# observed as one standard deviation), well inside a 5% tolerance.
-DAILY_RSD = 0.01
-# For corpus-wide distinct words: 2^16 registers, about 0.4% standard error.
-CORPUS_RSD = 0.005
+def distinct_estimate(value: Column | str, lg_k: int = 14) -> Column:
+    """Aggregate: about how many distinct values there are, nulls left out.
 
+    The sketch has 2**lg_k registers: the standard error is about 0.8 % with 14 and 0.4 % with 16,
+    and small groups are nearly exact. Values go in as hashes, as the sketch skips empty texts."""
+    value = F.col(value) if isinstance(value, str) else value
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(lg_k))).cast("double")
 
-def approx_distinct_by(df: DataFrame, key: str, value: Column | str, name: str, rsd: float = DAILY_RSD) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
-
-def approx_distinct(df: DataFrame, value: Column | str, name: str, rsd: float = CORPUS_RSD) -> DataFrame:
-    return df.agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
-
-
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            local = batch[column].value_counts(dropna=False)
-            counts = local if counts is None else counts.add(local, fill_value=0)
-            counts = _shrink(counts, capacity)
-        keys = [] if counts is None else list(counts.index)
-        values = [] if counts is None else [int(v) for v in counts.to_numpy()]
-        yield pd.DataFrame({
-            "key": pd.Series(keys + [None], dtype=object),
-            "n": pd.Series(values + [total], dtype="int64"),
-            "is_total": pd.Series([False] * len(keys) + [True], dtype=bool),
-        })
-    return summarize
-
-
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` counters by subtracting the
-    (capacity+1)-th largest count from all and dropping those that reach zero."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def approx_distinct_by(df: DataFrame, key: str, value: Column | str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(distinct_estimate(value).alias(name))
 
 
 def heavy_hitters(df: DataFrame, column: str, phi: float, epsilon: float) -> DataFrame:
     """Values making up at least ``phi`` of rows, with their share estimated to within
     ``epsilon``, from one scan.
 
-    Every task keeps a Misra-Gries summary of ceil(1/epsilon) counters; a counter
-    undercounts by at most epsilon times the rows seen, so summing the task summaries
-    and keeping estimates of at least (phi - epsilon) of all rows reports every value of
-    share >= phi and none of share < phi - epsilon. What is shuffled is the summaries:
-    at most ceil(1/epsilon) rows per task, whatever the data size.
-    """
-    capacity = math.ceil(1 / epsilon)
-    summaries = df.select(F.col(column).alias("key")).mapInPandas(
-        _misra_gries("key", capacity), "key string, n long, is_total boolean"
-    )
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n")).persist()
-    total = merged.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{column} string, share_est double")
-    share = F.col("n") / F.lit(total)
-    return merged.where(~F.col("is_total") & (share >= F.lit(phi - epsilon))).select(
-        F.col("key").alias(column), share.alias("share_est")
-    )
+    The sketch overcounts a value by at most 3.5 / size of all rows and never undercounts it. So
+    every value of share >= phi is reported and none of share < phi - epsilon."""
+    tracked = math.ceil(0.75 * 3.5 / epsilon)  # the sketch fills three quarters of its size
+    most = math.ceil(1 / (phi - epsilon))
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    share = F.col("count") / F.col("n")
+    return found.select("n", F.inline("top")).select(F.col("item").alias(column), share.alias("share_est")).where(F.col("share_est") >= phi)
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], rank_error: float) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crumbline.functions import messages as M
 from crumbline.functions.keys import client_key
+from crumbline.operators.approx import distinct_estimate
 
 
 def decode_report(messages: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def client_id_variants(messages: DataFrame) -> DataFrame:
     ).where(F.col("n_variants") >= 2)
 
 
-def approx_clients_per_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_clients_per_day(messages: DataFrame) -> DataFrame:
     ok = M.decode(messages).where((F.col("status") == M.OK) & F.col("clientid").isNotNull())
     return ok.groupBy(F.to_date("publish_time").alias("day")).agg(
-        F.approx_count_distinct("clientid", rsd).cast("double").alias("n_clients_est"))
+        distinct_estimate("clientid").alias("n_clients_est"))

@@ -119,9 +119,12 @@ def cogroup_by_key(key: str, **inputs: DataFrame) -> DataFrame:
 
 def item_cogroup_two_days(sales: DataFrame, day1: str, day2: str) -> DataFrame:
     """For every item sold on either day, its receipt lists for each day (empty, never NULL)."""
-    d1 = sales.where(F.col("sale_date") == F.to_date(F.lit(day1))).select("item", F.col("txn_id").alias("v"))
-    d2 = sales.where(F.col("sale_date") == F.to_date(F.lit(day2))).select("item", F.col("txn_id").alias("v"))
-    return cogroup_by_key("item", txns_day1=d1, txns_day2=d2)
+
+    def receipts(day: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("sale_date") == F.to_date(F.lit(day)), F.col("txn_id"))))
+
+    either = sales.where(F.col("sale_date").isin(*[F.to_date(F.lit(day)) for day in (day1, day2)]))
+    return either.groupBy("item").agg(receipts(day1).alias("txns_day1"), receipts(day2).alias("txns_day2"))
 
 
 def metrics_union(summary: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions import words as W
+from crumbline.operators.approx import distinct_estimate
 
 
 def line_tokens(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -50,5 +51,5 @@ def parse_count_lines(lines: DataFrame, text: str = "line", keep: tuple[str, ...
         *keep, W.count_line_word(line).alias("word"), W.count_line_n(line).alias("n"))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005, text: str = "line") -> DataFrame:
-    return words(lines, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"))
+def approx_distinct_words(lines: DataFrame, text: str = "line") -> DataFrame:
+    return words(lines, text).agg(distinct_estimate("word", lg_k=16).alias("n_words_est"))

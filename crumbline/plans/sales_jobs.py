@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from crumbline.operators import approx, baskets, quality
 from crumbline.operators import sales as S
 from crumbline.session import run_dir
 from crumbline.sources.tables import read_table, scan_files
-from crumbline.sources.text import read_lines, read_lines_by_key, write_lines, write_lines_by_key
+from crumbline.sources.text import read_lines, read_lines_by_key, read_numbered_lines, write_lines, write_lines_by_key
 
 DEFAULT_DAY = "2024-03-09"
 NEXT_DAY = "2024-03-10"
@@ -128,13 +130,14 @@ def day_item_txn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.day_item_txn_pairs(sales(spark, data_dir))
 
 
-def sales_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    """Typed rows of one sale date. Parquet can skip row groups by the start of a line."""
-    return sales_rows(basket_lines(spark, data_dir).where(F.col("value").startswith(f"{day},")))
+def sales_of_days(spark: SparkSession, data_dir: str, *days: str) -> DataFrame:
+    """Typed rows of some sale dates. Parquet can skip row groups by the start of a line."""
+    wanted = reduce(or_, [F.col("value").startswith(f"{day},") for day in days])
+    return sales_rows(basket_lines(spark, data_dir).where(wanted))
 
 
 def sales_on_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return S.sales_on_day(sales_of_day(spark, data_dir, day), day)
+    return S.sales_on_day(sales_of_days(spark, data_dir, day), day)
 
 
 def monthly_file_scan(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_MONTH_PATTERN) -> DataFrame:
@@ -212,7 +215,7 @@ def item_metrics_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_cogroup_two_days(spark: SparkSession, data_dir: str, day1: str = DEFAULT_DAY, day2: str = NEXT_DAY) -> DataFrame:
-    return S.item_cogroup_two_days(sales(spark, data_dir), day1, day2)
+    return S.item_cogroup_two_days(sales_of_days(spark, data_dir, day1, day2), day1, day2)
 
 
 def item_first_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +245,7 @@ def write_day_lists_report(day_lists: DataFrame, path: str, overwrite: bool = Fa
 
 
 def day_extract(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return S.day_extract(sales_of_day(spark, data_dir, day), day)
+    return S.day_extract(sales_of_days(spark, data_dir, day), day)
 
 
 def daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,14 +352,17 @@ class SalesReports:
     counts: DataFrame
 
 
-def run_sales_reports(spark: SparkSession, input_path: str, output_path: str, day: str = DEFAULT_DAY) -> SalesReports:
-    """Parse the export lines at ``input_path`` once, then build the item summary and the
+def run_sales_reports(
+    spark: SparkSession, input_path: str, output_path: str, day: str = DEFAULT_DAY, text_files: bool = False
+) -> SalesReports:
+    """Parse the export lines at ``input_path`` (a Parquet line table, or the export files
+    themselves with ``text_files``) once, then build the item summary and the
     daily item lists (written under ``output_path``) and the one-day extract (returned).
 
     The parse writes a typed table partitioned by sale_date; every report reads that
     table, so validation runs once and the extract reads only its day's folder.
     """
-    lines = spark.read.parquet(input_path)
+    lines = read_numbered_lines(spark, input_path) if text_files else spark.read.parquet(input_path)
     ingest_path = ingest_sales(lines, f"{output_path}/lines")
     typed = read_ingested(spark, ingest_path)
     summary_path = f"{output_path}/item_summary"

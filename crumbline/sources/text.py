@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -10,18 +10,21 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file matching ``path`` (a file, folder or glob) as
     ``source_file, line_no, value``, with 1-based line numbers.
 
-    A file is read whole into one task so that its lines can be numbered; files are
-    export-sized (one per day), so this parallelises across files. Lines keep a
-    trailing carriage return; only '\\n' separates lines, and a final newline does not
-    start an extra empty line.
+    A large file is read as several splits. Lines are counted within their split, and a table with
+    a row per split adds the lines before it. Lines keep a trailing carriage return; only '\\n'
+    separates lines, and a final newline does not start an extra empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")
+    lines = read_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
     )
-    body = F.when(F.col("body").endswith("\n"), F.expr("substring(body, 1, length(body) - 1)")).otherwise(F.col("body"))
-    return files.select(
-        "source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")
-    ).where(F.col("body") != "").select("source_file", (F.col("pos") + 1).alias("line_no"), "value")
+    splits = lines.groupBy("source_file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1
+    shifts = splits.select("source_file", "split", shift.alias("shift"))
+    return lines.join(shifts, ["source_file", "split"]).select("source_file", (F.col("place") + F.col("shift")).alias("line_no"), "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from crumbline import schemas
 from crumbline.functions import messages, words
 from crumbline.plans import sales_jobs
+from crumbline.sources import text
 from crumbline.sources.sinks import append_table
 
 
@@ -64,3 +65,21 @@ def test_message_status(spark, data, status):
 def test_count_beyond_bigint_is_null(spark):
     df = spark.createDataFrame([("id:12345678901234567890",), ("id:12",)], "line string")
     assert [r[0] for r in df.select(words.count_line_n(F.col("line"))).collect()] == [None, 12]
+
+
+def test_text_files_number_lines_across_splits(spark, scratch):
+    # Made-up exports; the small split size cuts each file into several.
+    texts = {k: [f"2024-03-0{1 + i % 9},09:00:00,{i},Item {k}\r" if i % 7 else "" for i in range(60)] for k in range(3)}
+    for k, values in texts.items():
+        spark.createDataFrame([("\n".join(values),)], "value string").coalesce(1).write.text(f"{scratch}/exports/{k}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        read = text.read_numbered_lines(spark, f"{scratch}/exports/*")
+        assert read.rdd.getNumPartitions() > 3
+        got = {(int(r.source_file.split("/")[-2]), r.line_no): r.value for r in read.collect()}
+        run = sales_jobs.run_sales_reports(spark, f"{scratch}/exports/*", f"{scratch}/out", "2024-03-09", text_files=True)
+        assert {r.report: r.n_rows for r in run.counts.collect()}["item_summary"] == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == {(k, i + 1): value for k, values in texts.items() for i, value in enumerate(values)}
