@@ -130,11 +130,11 @@ def mix(docs: DataFrame, weights: DataFrame | tuple[float, ...] = (1.0,), seed:
         *[F.max(F.when(F.col("copies") > k, F.struct("place", "doc_id"))).alias(f"end{k}") for k in range(repeats)]
     )
     ends = saved(ends.select(F.col("source").alias("__source"), F.array(*[f"end{k}" for k in range(repeats)]).alias("__ends")), "mix-ends")
-    size = document_words(text_col)
-    at = F.struct(F.xxhash64(F.lit(seed), F.col(id_col), size).alias("place"), F.col(id_col).alias("doc_id"))
-    copies = F.when(size > 0, F.size(F.filter("__ends", lambda end: at <= end))).otherwise(0)
+    at = F.struct(F.xxhash64(F.lit(seed), F.col(id_col), F.col("__size")).alias("place"), F.col(id_col).alias("doc_id"))
+    copies = F.when(F.col("__size") > 0, F.size(F.filter("__ends", lambda end: at <= end))).otherwise(0)
     return (
-        docs.join(ends, F.col(source_col).eqNullSafe(F.col("__source")))
+        docs.withColumn("__size", document_words(text_col))
+        .join(ends, F.col(source_col).eqNullSafe(F.col("__source")))
         .withColumn("__copies", copies)
         .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies"))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -24,6 +24,8 @@ WIDTH = 5
 # 10 bands of 3 samples: at a similarity of 0.8, fewer than one pair in 1,000 shares no band. The
 # other samples only sharpen the estimate of what two texts have in common.
 BANDS, ROWS, SAMPLES = 10, 3, 90
+# Bands searched first. They link most copies, so that the other bands only look for what is missing.
+FIRST_BANDS = 3
 # Candidates this far below the threshold in common samples aren't compared. The share of common
 # samples strays from the similarity by 0.04 on average.
 SLACK = 0.12
@@ -164,12 +166,13 @@ def similarity(rarity, left: Column, right: Column) -> Column:
 
 
 def _likely_links(threshold: float):
-    """Reads rows ``band, node, samples`` in order of band and yields pairs of nodes that agree in
-    enough samples.
+    """Reads rows ``band, node, root, samples`` in order of band and yields pairs of nodes that agree
+    in enough samples.
 
-    Nodes that clearly agree form a cluster, and a node is paired once with each cluster that it
-    agrees with: with the lowest clear match, else with the best one. Bands see a large group in
-    different orders, yet mostly choose the same pairs.
+    Nodes with the same root are linked already and form a cluster, as do nodes that clearly agree. A
+    node is paired once with each other cluster that it agrees with: with the lowest clear match,
+    else with the best one. Bands see a large group in different orders, yet mostly choose the
+    same pairs.
     """
     low, clear = threshold - SLACK, threshold + 0.02
 
@@ -179,18 +182,18 @@ def _likely_links(threshold: float):
         samples = np.zeros((2 * NEIGHBOURS, SAMPLES), np.uint8)
         for batch in batches:
             left, right = [], []
-            for key, node, data in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, node, root, data in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != band:
                     band, count = key, 0
                 elif count == len(samples):
                     for kept in (nodes, cluster, samples):
                         kept[:NEIGHBOURS] = kept[NEIGHBOURS:].copy()
                     count = NEIGHBOURS
-                nodes[count], cluster[count], samples[count] = node, node, np.frombuffer(data, np.uint8)
+                nodes[count], cluster[count], samples[count] = node, root, np.frombuffer(data, np.uint8)
                 first = max(0, count - NEIGHBOURS)
                 if count:
                     share = (samples[first:count] == samples[count]).mean(axis=1)
-                    likely = np.flatnonzero(share >= low)
+                    likely = np.flatnonzero((share >= low) & (cluster[first:count] != root))
                     # Clear matches first, by node; then the others by what they share.
                     order = np.lexsort((np.where(share[likely] >= clear, nodes[first + likely], 0), -np.minimum(share[likely], clear)))
                     likely = first + likely[order]
@@ -207,6 +210,36 @@ def _likely_links(threshold: float):
     return link
 
 
+def _links(rows: DataFrame, nodes: DataFrame, bands: range, rarity, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of nodes that share one of ``bands``, have different roots and are at least
+    ``threshold`` alike. ``nodes`` has ``node, root, sketch``, ``rows`` the texts."""
+    # Each band with the next one's hash to order large ones by.
+    turned = F.expr(
+        f"transform(sequence({bands.start}, {bands.stop - 1}),"
+        f" i -> struct(xxhash64(i, sketch.bands[i]) AS band, sketch.bands[(i + 1) % {BANDS}] AS next))"
+    )
+    banded = nodes.select("node", F.explode(turned).alias("at")).select("node", "at.*")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    candidates = (
+        banded.join(shared, "band")
+        .join(nodes.select("node", "root", F.col("sketch.samples").alias("samples")), "node")
+        .repartitionByRange("band", "next", "node")
+        .sortWithinPartitions("band", "next", "node")
+        .select("band", "node", "root", "samples")
+    )
+    pairs = saved(candidates.mapInArrow(_likely_links(threshold), "a long, b long").where("a < b").distinct(), "text-pairs")
+
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Their number grows with the corpus: no broadcast, however few they are here.
+    texts = saved(rows.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    compared = (
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
+        .select("a", "b", similarity(rarity, F.col("left"), F.col("right")).alias("similarity"))
+    )
+    return saved(compared.where(F.col("similarity") >= threshold).select("a", "b"), "text-links")
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, class_id`` for every row: the lowest id among the documents that links of similarity
     ``threshold`` or more hold together.
@@ -225,28 +258,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     some = sketched.where("sketch IS NOT NULL")
     nodes = saved(some.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")), "text-nodes")
 
-    # Bands that two nodes share, with the next band's hash to order large ones by.
-    turned = F.expr(f"transform(sketch.bands, (x, i) -> struct(xxhash64(i, x) AS band, sketch.bands[(i + 1) % {BANDS}] AS next))")
-    banded = nodes.where("node IS NOT NULL").select("node", F.explode(turned).alias("at")).select("node", "at.*")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    candidates = (
-        banded.join(shared, "band")
-        .join(nodes.select("node", F.col("sketch.samples").alias("samples")), "node")
-        .repartitionByRange("band", "next", "node")
-        .sortWithinPartitions("band", "next", "node")
-        .select("band", "node", "samples")
-    )
-    pairs = saved(candidates.mapInArrow(_likely_links(threshold), "a long, b long").where("a < b").distinct(), "text-pairs")
-
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # Their number grows with the corpus: no broadcast, however few they are here.
-    texts = saved(rows.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    compared = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-        .select("a", "b", similarity(rarity, F.col("left"), F.col("right")).alias("similarity"))
-    )
-    links = saved(compared.where(F.col("similarity") >= threshold), "text-links")
+    named = nodes.where("node IS NOT NULL")
+    links = _links(rows, named.withColumn("root", F.col("node")), range(FIRST_BANDS), rarity, threshold)
+    linked = named.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = links.union(_links(rows, linked, range(FIRST_BANDS, BANDS), rarity, threshold))
     roots = component_roots(links)
     classes = nodes.join(roots, "node", "left").select("text_key", F.coalesce("root", "node").alias("class_id"))
     return (

@@ -88,3 +88,9 @@ def test_resampling_separates_held_out_documents(spark, no_docs):
     assert np.mean([kept[i] == bool(i % 4) for i in held]) > 0.95 and not kept[-1]
     assert importance.resample(no_docs, model).count() == 0
     assert importance.resample(docs, model, k=10).where(F.col("kept")).count() == 10
+
+
+def test_document_words_equal_split(spark):
+    texts = [None, "", " \n\t", "a", " a  b\n", "é\x0b\x0cx\r\n\r", "x\u00a0y z\x1c ", "word " * 30000]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", mixing.document_words()).collect()
+    assert [n for _, n in sorted(got)] == [0, 0, 0, 1, 2, 2, 2, 30000]
