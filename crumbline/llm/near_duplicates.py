@@ -5,6 +5,10 @@ of their words in the corpus. Improved consistent weighted sampling draws sample
 texts share each with a probability equal to their weighted Jaccard similarity. Texts that agree
 in a band of samples are candidates; candidates with enough samples in common are compared run
 by run, and those at or above the threshold are linked. A class is what links hold together.
+
+Texts of a band are first compared with its lowest one. After that, only texts of different
+classes are compared, the most alike first, until every candidate pair is either compared or
+within one class.
 """
 
 from __future__ import annotations
@@ -24,13 +28,13 @@ WIDTH = 5
 # 10 bands of 3 samples: at a similarity of 0.8, fewer than one pair in 1,000 shares no band. The
 # other samples only sharpen the estimate of what two texts have in common.
 BANDS, ROWS, SAMPLES = 10, 3, 90
-# Bands searched first. They link most copies, so that the other bands only look for what is missing.
-FIRST_BANDS = 3
 # Candidates this far below the threshold in common samples aren't compared. The share of common
 # samples strays from the similarity by 0.04 on average.
 SLACK = 0.12
-# Texts that agree in a band are held against so many before them, in order of their next bands.
-NEIGHBOURS = 512
+# Large bands are compared block by block, each pair of blocks in a task's memory.
+BLOCK_TEXTS = 2048
+# How many others a text is compared with in the first round; each further round takes GROWTH times as many.
+CLOSEST, GROWTH = 4, 8
 
 # Words in more than this share of the documents weigh less; all others weigh the same.
 COMMON_SHARE = 0.01
@@ -165,70 +169,93 @@ def similarity(rarity, left: Column, right: Column) -> Column:
     return compare(left, right)
 
 
-def _likely_links(threshold: float):
-    """Reads rows ``band, node, root, samples`` in order of band and yields pairs of nodes that agree
-    in enough samples.
-
-    Nodes with the same root are linked already and form a cluster, as do nodes that clearly agree. A
-    node is paired once with each other cluster that it agrees with: with the lowest clear match,
-    else with the best one. Bands see a large group in different orders, yet mostly choose the
-    same pairs.
-    """
-    low, clear = threshold - SLACK, threshold + 0.02
+def _agreement(left: Column, right: Column) -> Column:
+    """The share of samples that two texts have in common."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, count = None, 0
-        nodes, cluster = np.zeros((2, 2 * NEIGHBOURS), np.int64)
-        samples = np.zeros((2 * NEIGHBOURS, SAMPLES), np.uint8)
+    @F.arrow_udf("double")
+    def share(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array((_sample_rows(a) == _sample_rows(b)).mean(axis=1))
+
+    return share(left, right)
+
+
+def _sample_rows(samples: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(-1, SAMPLES)
+
+
+def _closest_pairs(low: float, skip: int, most: int):
+    """Reads rows ``block, seeks, node, root, samples`` in order of block. Yields pairs of a node that
+    seeks and one of its block that doesn't, if their roots differ and they share ``low`` of the samples
+    or more: the best ``most`` of each seeking node, without its first ``skip``. ``cut`` says that a node
+    has more."""
+
+    def search(rows: pa.Table) -> pa.RecordBatch:
+        block, seeks, node, root = (rows.column(k).to_numpy() for k in range(4))
+        samples = _sample_rows(rows.column(4))
+        edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+        left, right, cut = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for begin, end in zip(edges, edges[1:]):
+            mine = seeks[begin:end]
+            there = begin + np.flatnonzero(~mine)
+            others, roots = samples[there], root[there]
+            for at in (begin + np.flatnonzero(mine)).tolist():
+                common = np.count_nonzero(others == samples[at], axis=1)
+                likely = np.flatnonzero((common >= low * SAMPLES) & (roots != root[at]))
+                if len(likely) > skip:
+                    best = likely[np.argsort(-common[likely], kind="stable")[skip:most]]
+                    left.append(np.full(len(best), node[at]))
+                    right.append(node[there[best]])
+                    cut.append(np.full(len(best), len(likely) > most))
+        a, b = np.concatenate(left), np.concatenate(right)
+        return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.concatenate(cut))], names=["a", "b", "cut"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            left, right = [], []
-            for key, node, root, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != band:
-                    band, count = key, 0
-                elif count == len(samples):
-                    for kept in (nodes, cluster, samples):
-                        kept[:NEIGHBOURS] = kept[NEIGHBOURS:].copy()
-                    count = NEIGHBOURS
-                nodes[count], cluster[count], samples[count] = node, root, np.frombuffer(data, np.uint8)
-                first = max(0, count - NEIGHBOURS)
-                if count:
-                    share = (samples[first:count] == samples[count]).mean(axis=1)
-                    likely = np.flatnonzero((share >= low) & (cluster[first:count] != root))
-                    # Clear matches first, by node; then the others by what they share.
-                    order = np.lexsort((np.where(share[likely] >= clear, nodes[first + likely], 0), -np.minimum(share[likely], clear)))
-                    likely = first + likely[order]
-                    _, one_each = np.unique(cluster[likely], return_index=True)
-                    for other in likely[one_each].tolist():
-                        left.append(node)
-                        right.append(int(nodes[other]))
-                        if share[other - first] >= clear:
-                            cluster[first : count + 1][cluster[first : count + 1] == cluster[count]] = cluster[other]
-                count += 1
-            a, b = np.array(left, np.int64), np.array(right, np.int64)
-            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return link
-
-
-def _links(rows: DataFrame, nodes: DataFrame, bands: range, rarity, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` of nodes that share one of ``bands``, have different roots and are at least
-    ``threshold`` alike. ``nodes`` has ``node, root, sketch``, ``rows`` the texts."""
-    # Each band with the next one's hash to order large ones by.
-    turned = F.expr(
-        f"transform(sequence({bands.start}, {bands.stop - 1}),"
-        f" i -> struct(xxhash64(i, sketch.bands[i]) AS band, sketch.bands[(i + 1) % {BANDS}] AS next))"
-    )
-    banded = nodes.select("node", F.explode(turned).alias("at")).select("node", "at.*")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    candidates = (
-        banded.join(shared, "band")
-        .join(nodes.select("node", "root", F.col("sketch.samples").alias("samples")), "node")
-        .repartitionByRange("band", "next", "node")
-        .sortWithinPartitions("band", "next", "node")
-        .select("band", "node", "root", "samples")
+            if not len(batch):
+                continue
+            # The last block may go on in the next batch.
+            last = int(np.searchsorted(batch.column(0).to_numpy(), batch.column(0)[-1].as_py()))
+            if last or waiting and waiting[-1].column(0)[-1] != batch.column(0)[0]:
+                yield search(pa.Table.from_batches([*waiting, batch.slice(0, last)]).combine_chunks())
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield search(pa.Table.from_batches(waiting).combine_chunks())
+
+    return find
+
+
+def _blocks(bands: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows ``block, seeks, node, root, samples`` in which all nodes of a band meet that have different
+    roots. ``bands`` has ``band, node``, ``roots`` the nodes that aren't roots themselves.
+
+    Nodes of a band's most frequent root don't seek: the others find them. Both sides are cut into
+    blocks of about BLOCK_TEXTS, and each pair of blocks is a block of its own.
+    """
+    placed = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+    sizes = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main")).where("main.n < n")
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK_TEXTS)).cast("int")
+    sizes = sizes.select("band", F.col("main.root").alias("main"), blocks(F.col("n")).alias("held"), blocks(F.col("n") - F.col("main.n")).alias("seeking"))
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    spread = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    entry = lambda seeks, i, j: F.struct(F.lit(seeks).alias("seeks"), F.xxhash64("band", i, j).alias("block"))
+    held = F.transform(spread("seeking"), lambda j: entry(False, place("held"), j))
+    seeking = F.transform(spread("held"), lambda i: entry(True, i, place("seeking")))
+    sides = F.when(F.col("root") == F.col("main"), held).otherwise(F.concat(held, seeking))
+    return (
+        placed.join(sizes, "band")
+        .select("node", "root", F.explode(sides).alias("at"))
+        .join(nodes.select("node", F.col("sketch.samples").alias("samples")), "node")
+        .select("at.block", "at.seeks", "node", "root", "samples")
+        .repartition("block")
+        .sortWithinPartitions("block", "node")
     )
-    pairs = saved(candidates.mapInArrow(_likely_links(threshold), "a long, b long").where("a < b").distinct(), "text-pairs")
 
+
+def _alike(pairs: DataFrame, rows: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose texts are at least ``threshold`` alike."""
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     # Their number grows with the corpus: no broadcast, however few they are here.
     texts = saved(rows.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
@@ -240,6 +267,36 @@ def _links(rows: DataFrame, nodes: DataFrame, bands: range, rarity, threshold: f
     return saved(compared.where(F.col("similarity") >= threshold).select("a", "b"), "text-links")
 
 
+def _linked_roots(rows: DataFrame, nodes: DataFrame, rarity, threshold: float) -> DataFrame:
+    """``node, root`` for every node that links tie to a lower one. ``nodes`` has ``node, sketch``,
+    ``rows`` the texts."""
+    low = threshold - SLACK
+    hashes = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, sketch.bands[i]))")
+    banded = nodes.select("node", F.explode(hashes).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    bands = saved(banded.join(shared.drop("n"), "band"), "text-bands")
+
+    samples = lambda end: nodes.select(F.col("node").alias(end), F.col("sketch.samples").alias(f"{end}_samples"))
+    firsts = bands.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    likely = firsts.join(samples("a"), "a").join(samples("b"), "b").where(_agreement(F.col("a_samples"), F.col("b_samples")) >= low)
+    tested = saved(likely.select("a", "b"), "text-pairs")
+    roots = component_roots(_alike(tested, rows, rarity, threshold))
+
+    skip, most, cut = 0, CLOSEST, True
+    while cut:
+        found = _blocks(bands.select("band", "node"), nodes, roots).mapInArrow(_closest_pairs(low, skip, most), "a long, b long, cut boolean")
+        pairs = saved(found.groupBy("a", "b").agg(F.max("cut").alias("cut")), "text-pairs")
+        cut = bool(pairs.agg(F.max("cut")).first()[0])
+        fresh = saved(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti"), "text-pairs")
+        links = _alike(fresh, rows, rarity, threshold)
+        tested = tested.union(fresh)
+        # While roots stay the same, so does each node's order, and its first ones are done.
+        skip, most = most, most * GROWTH
+        if not links.isEmpty():
+            roots, skip = component_roots(roots.toDF("a", "b").union(links)), 0
+    return roots
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, class_id`` for every row: the lowest id among the documents that links of similarity
     ``threshold`` or more hold together.
@@ -259,10 +316,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     nodes = saved(some.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")), "text-nodes")
 
     named = nodes.where("node IS NOT NULL")
-    links = _links(rows, named.withColumn("root", F.col("node")), range(FIRST_BANDS), rarity, threshold)
-    linked = named.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = links.union(_links(rows, linked, range(FIRST_BANDS, BANDS), rarity, threshold))
-    roots = component_roots(links)
+    roots = _linked_roots(rows, named, rarity, threshold)
     classes = nodes.join(roots, "node", "left").select("text_key", F.coalesce("root", "node").alias("class_id"))
     return (
         sketched.alias("s")

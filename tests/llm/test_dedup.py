@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crumbline.llm import line_dedup, near_duplicates, repeated_bytes, sentence_dedup
 
@@ -60,3 +61,18 @@ def test_near_duplicates(docs, no_docs):
     assert got[1] == got[2] == got[3] == 1
     assert all(got[i] == i for i in (4, 5, 6, 7, 9, 10))
     assert near_duplicates.duplicate_classes(no_docs).count() == 0
+
+
+def test_near_duplicates_far_apart_in_a_large_band(spark, monkeypatch):
+    # All texts look alike by their samples, so that only comparing them tells which ones are.
+    same = F.struct(
+        F.array_repeat(F.lit(1).cast("long"), near_duplicates.BANDS).alias("bands"),
+        F.unhex(F.repeat(F.lit("07"), near_duplicates.SAMPLES)).alias("samples"),
+    )
+    monkeypatch.setattr(near_duplicates, "sketches", lambda rarity, text: same)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 30)
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+    rows = [(i, text(i)) for i in range(100)] + [(1000 + i, text(i) + " more") for i in (5, 60, 99)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
