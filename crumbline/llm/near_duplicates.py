@@ -39,21 +39,19 @@ CLOSEST, GROWTH = 4, 8
 # Words in more than this share of the documents weigh less; all others weigh the same.
 COMMON_SHARE = 0.01
 WORD_BITS = 16
-_VARIATE_BITS = 14
 
-
-def _variates() -> tuple[np.ndarray, ...]:
-    """Tables of the random numbers of consistent weighted sampling: r and c from a gamma
-    distribution, beta uniform, and what all levels of a run have in common,
-    ``log c - r * (1 - beta)``. Each sample reads them at places of its own."""
-    rng = np.random.default_rng(20)
-    size = 1 << _VARIATE_BITS
-    r, c, beta = rng.gamma(2, 1, size), rng.gamma(2, 1, size), rng.random(size)
-    return tuple(x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c) - r * (1 - beta)))
+_SCALE_BITS = 14
+_LOG_SCALES = np.log(np.random.default_rng(20).gamma(2, 1, 1 << _SCALE_BITS)).astype(np.float32)
+_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-_R, _INVERSE_R, _BETA, _BASE = _variates()
-_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers from 32 random bits each."""
+    out = bits.astype(np.float32)
+    out += np.float32(1)
+    out *= np.float32(2.0**-32)
+    np.log(out, out=out)
+    return np.negative(out, out=out)
 
 
 def _word_buckets(words: np.ndarray) -> np.ndarray:
@@ -88,13 +86,20 @@ def _samples(runs: np.ndarray, weights: np.ndarray, before: np.ndarray) -> np.nd
     starts, logs = before[filled], np.log(weights)
     out = np.empty((len(filled), SAMPLES), np.uint64)
     for k in range(SAMPLES):
-        at = ((runs * _FACTORS[k]) >> np.uint64(64 - _VARIATE_BITS)).view(np.int64)
-        level = _INVERSE_R.take(at)
-        level *= logs
-        level += _BETA.take(at)
-        np.floor(level, out=level)
-        level *= _R.take(at)
-        lowest = np.minimum.reduceat(_BASE.take(at) - level, starts)
+        # Consistent weighted sampling takes r and c from a gamma distribution and a uniform beta.
+        # r * beta and r * (1 - beta) are independent and exponential. They decide which run of a long
+        # text is lowest, so all bits of a run's hash count.
+        bits = runs * _FACTORS[k]
+        high = (bits >> np.uint64(32)).astype(np.uint32)
+        below, above = _exponential(high), _exponential(bits.astype(np.uint32))
+        r = below + above
+        r += np.float32(1e-6)
+        below += logs
+        below /= r
+        np.floor(below, out=below)
+        below *= r
+        below += above
+        lowest = np.minimum.reduceat(_LOG_SCALES.take(high & np.uint32((1 << _SCALE_BITS) - 1)) - below, starts)
         out[:, k] = mix(lowest.view(np.uint32).astype(np.uint64) + np.uint64(k << 32))
     return out
 

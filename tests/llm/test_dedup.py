@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +77,25 @@ def test_near_duplicates_far_apart_in_a_large_band(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+
+
+def test_samples_of_long_texts_follow_their_similarity():
+    rng = np.random.default_rng(3)
+    first, second, common = (rng.integers(0, 1 << 63, 100_000, np.uint64) * np.uint64(2) for _ in range(3))
+    texts = [first, second, np.concatenate([first, common]), np.concatenate([second, common])]
+    before = np.cumsum([0, *map(len, texts)])
+    samples = near_duplicates._samples(np.concatenate(texts), np.full(before[-1], 4.6, np.float32), before)
+    share = lambda i, j: (samples[i] == samples[j]).mean()
+    assert share(0, 1) < 0.05 and abs(share(0, 2) - 1 / 2) < 0.2 and abs(share(2, 3) - 1 / 3) < 0.2
+
+
+def test_near_duplicate_found_after_a_failed_comparison(spark, monkeypatch):
+    # All samples agree: the last text must be compared with each of the others.
+    same = F.struct(
+        F.array_repeat(F.lit(1).cast("long"), near_duplicates.BANDS).alias("bands"),
+        F.unhex(F.repeat(F.lit("07"), near_duplicates.SAMPLES)).alias("samples"),
+    )
+    monkeypatch.setattr(near_duplicates, "sketches", lambda rarity, text: same)
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)]
+    docs = spark.createDataFrame([*enumerate(texts), (9, texts[2] + " more")], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0: 0, 1: 1, 2: 2, 9: 2}
