@@ -1,9 +1,11 @@
 """Select documents that read like a target set, by importance resampling.
 
 Two generative models of hashed words are compared: one of the target documents, one of all
-documents. A document's log importance weight is the sum over its words of
-``log p_target(word) - log p_raw(word)``. Documents are then drawn without replacement in
-proportion to their weights, by adding Gumbel noise to the logs and taking the top k.
+documents. A document's log importance weight is the mean over its words of
+``log p_target(word) - log p_raw(word)``, counted as TYPICAL_WORDS words, so that documents of any
+length compare. The word that speaks most for an unwanted document lowers it further: one insult
+in a long text is lost in the mean. Documents are then drawn without replacement in proportion to
+their weights, by adding Gumbel noise to the logs and taking the top k.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from crumbline.llm.tables import budget_cut
 BUCKET_BITS = 20
 # Added to every bucket's count: words too rare to tell the models apart hardly count.
 PRIOR = 10.0
+# The mean weight of a text's words counts as often, its worst word as often.
+TYPICAL_WORDS, WORST_WORD = 100, 10
 _MARKS = np.isin(np.arange(256), [ord(c) for c in ".,:;!?"])
 
 
@@ -34,23 +38,31 @@ def _buckets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """``log_ratio`` has a value per bucket, ``cut`` is the weight that the share ``recall`` of the
-    target documents held out of the fit reaches."""
+    """``log_ratio`` and ``harm`` have a value per bucket: how much more often target documents use its
+    words than all documents do, and how much more often target documents hold them than unwanted ones
+    do, 0 at most. ``cut`` is the weight from which documents count as wanted."""
 
     log_ratio: np.ndarray
+    harm: np.ndarray
     cut: float
 
 
-def log_weights(model_ratio, text: Column) -> Column:
-    """The log importance weight of each text, given the broadcast ``log_ratio`` of a model."""
+def log_weights(model, text: Column) -> Column:
+    """The log importance weight of each text, given the broadcast ``log_ratio, harm`` of a model."""
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for part in text_slices(texts):
             buckets, bounds = _buckets(part)
-            sums = np.concatenate([[0.0], np.cumsum(model_ratio.value[buckets], dtype=np.float64)])
-            out[part.first : part.first + len(part)] = sums[bounds[1:]] - sums[bounds[:-1]]
+            ratio, harm = model.value
+            sums = np.concatenate([[0.0], np.cumsum(ratio[buckets], dtype=np.float64)])
+            sizes = np.diff(bounds)
+            filled = np.flatnonzero(sizes)
+            if len(filled):
+                mean = (sums[bounds[1:]] - sums[bounds[:-1]])[filled] / sizes[filled]
+                worst = np.minimum.reduceat(harm[buckets], bounds[filled])
+                out[part.first + filled] = TYPICAL_WORDS * mean + WORST_WORD * worst
         return pa.array(out)
 
     return weigh(text)
@@ -62,37 +74,71 @@ def target_ids(labels: DataFrame, good: Column, most: int = 50_000, id_col: str
     return [row[0] for row in rows.collect() if row[0] is not None]
 
 
-def fit(docs: DataFrame, targets: list[int], recall: float = 0.985, id_col: str = "doc_id", text_col: str = "text") -> ImportanceModel:
-    """Fit both models in one pass over all documents. A fifth of ``targets`` is held out and sets
-    ``cut``. Counts are summed per bucket by Spark; the driver gets one row per bucket."""
+def _cut(wanted: np.ndarray, unwanted: np.ndarray, recall: float) -> float:
+    """The weight that keeps the most of ``wanted`` and the least of ``unwanted``, by their shares. Without
+    unwanted ones, the weight that the share ``recall`` of the others reaches."""
+    if not len(wanted):
+        return float("-inf")
+    if not len(unwanted):
+        return float(np.quantile(wanted, 1 - recall))
+    cuts = np.unique(wanted)
+    lost = np.searchsorted(np.sort(wanted), cuts) / len(wanted)
+    kept = 1 - np.searchsorted(np.sort(unwanted), cuts) / len(unwanted)
+    return float(cuts[np.argmin(lost + kept)])
+
+
+def fit(
+    docs: DataFrame,
+    targets: list[int],
+    unwanted: list[int] | None = None,
+    recall: float = 0.985,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> ImportanceModel:
+    """Fit the models in one pass over all documents. A fifth of ``targets`` and of ``unwanted`` is held
+    out and sets ``cut``. Counts are summed per bucket by Spark; the driver gets one row per bucket."""
     spark = docs.sparkSession
-    held = set(targets[::5])
-    known = spark.sparkContext.broadcast(np.sort(np.array([t for t in targets if t not in held], np.int64)))
+    unwanted = unwanted or []
+    held = {i: True for i in targets[::5]} | {i: False for i in unwanted[::5]}
+    ids = lambda labelled: np.sort(np.array([i for i in labelled if i not in held], np.int64))
+    known = spark.sparkContext.broadcast((ids(targets), ids(unwanted)))
+    names = ["raw", "target", "target_docs", "unwanted_docs"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        counts = np.zeros((len(names), 1 << BUCKET_BITS), np.int64)
         for batch in batches:
-            wanted = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), known.value)
+            labels = [np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), some) for some in known.value]
             for part in text_slices(batch.column(1)):
                 buckets, bounds = _buckets(part)
-                raw += np.bincount(buckets, minlength=len(raw))
-                mine = np.repeat(wanted[part.first : part.first + len(part)], np.diff(bounds))
-                target += np.bincount(buckets[mine], minlength=len(raw))
-        used = np.flatnonzero(raw)
-        yield pa.record_batch([pa.array(used), pa.array(raw[used]), pa.array(target[used])], names=["bucket", "raw", "target"])
+                counts[0] += np.bincount(buckets, minlength=counts.shape[1])
+                row = np.repeat(np.arange(part.first, part.first + len(part)), np.diff(bounds))
+                counts[1] += np.bincount(buckets[labels[0][row]], minlength=counts.shape[1])
+                for total, label in zip(counts[2:], labels):
+                    mine = label[row]
+                    once = np.unique((row[mine] << BUCKET_BITS) | buckets[mine])
+                    total += np.bincount(once & ((1 << BUCKET_BITS) - 1), minlength=len(total))
+        used = np.flatnonzero(counts[0])
+        yield pa.record_batch([pa.array(used), *(pa.array(c[used]) for c in counts)], names=["bucket", *names])
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    summed = rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
-    bucket, *counts = (column.to_numpy() for column in summed.toArrow().columns)
-    raw, target = np.zeros((2, 1 << BUCKET_BITS))
-    raw[bucket], target[bucket] = counts
+    counted = rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["bucket", *names]))
+    bucket, *found = (column.to_numpy() for column in counted.groupBy("bucket").agg(*map(F.sum, names)).toArrow().columns)
+    counts = np.zeros((len(names), 1 << BUCKET_BITS))
+    for total, column in zip(counts, found):
+        total[bucket] = column
+    raw, target, target_docs, unwanted_docs = counts
     scaled = target * (raw.sum() / max(target.sum(), 1.0))
     ratio = np.log((scaled + PRIOR) / (raw + PRIOR)).astype(np.float32)
+    in_unwanted = unwanted_docs * (len(known.value[0]) / max(len(known.value[1]), 1))
+    harm = np.minimum(np.log((target_docs + PRIOR) / (in_unwanted + PRIOR)), 0).astype(np.float32) if unwanted else np.zeros_like(ratio)
 
-    weight = log_weights(spark.sparkContext.broadcast(ratio), F.col("text"))
-    wanted = spark.createDataFrame([(i,) for i in sorted(held)], "id long")
-    found = rows.join(F.broadcast(wanted), "id").select(weight.alias("weight")).toPandas()["weight"]  # at most a fifth of the targets
-    return ImportanceModel(ratio, float(found.quantile(1 - recall)) if len(found) else float("-inf"))
+    weight = log_weights(spark.sparkContext.broadcast((ratio, harm)), F.col("text"))
+    wanted = spark.createDataFrame(sorted(held.items()), "id long, good boolean")
+    # At most a fifth of the labelled documents.
+    seen = rows.where("text IS NOT NULL").join(F.broadcast(wanted), "id").select("good", weight.alias("weight")).toPandas()
+    good = seen["good"].to_numpy(bool)
+    weights = seen["weight"].to_numpy(float)
+    return ImportanceModel(ratio, harm, _cut(weights[good], weights[~good], recall))
 
 
 def resample(
@@ -112,10 +158,10 @@ def resample(
     or left together. Null and empty texts have no words: they weigh 0 in the logs and are never
     kept. Columns named like a result column are replaced.
     """
-    ratio = docs.sparkSession.sparkContext.broadcast(model.log_ratio)
+    parts = docs.sparkSession.sparkContext.broadcast((model.log_ratio, model.harm))
     text = F.col(f"`{text_col}`")
     uniform = (F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text) / F.lit(2.0**64) + 0.5) * (1 - 2e-15) + 1e-15
-    weighed = docs.withColumn("log_weight", log_weights(ratio, text))
+    weighed = docs.withColumn("log_weight", log_weights(parts, text))
     key = F.when(text.rlike(r"[^\x20\x09-\x0D]"), -(F.col("log_weight") / temperature - F.log(-F.log(uniform))))
     ranked = weighed.withColumn("__key", key)
     if k is None:

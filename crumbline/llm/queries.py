@@ -57,9 +57,10 @@ def documents_as_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> importance.ImportanceModel:
-    """A model of the documents labelled as good and not toxic, against all of ``docs``."""
+    """A model of the documents labelled as good and not toxic, against all of ``docs`` and the toxic ones."""
     labels = read_documents(spark, data_dir, "labels")
-    return importance.fit(docs, importance.target_ids(labels, F.expr("quality = 1 AND toxic = 0")))
+    good, toxic = (importance.target_ids(labels, F.expr(which)) for which in ("quality = 1 AND toxic = 0", "toxic = 1"))
+    return importance.fit(docs, good, toxic)
 
 
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ def test_resampling_separates_held_out_documents(spark, no_docs):
     assert importance.resample(docs, model, k=10).where(F.col("kept")).count() == 10
 
 
+def test_one_unwanted_word_in_a_long_text_counts(spark):
+    # Made up: random words, and an insult in every third text.
+    rng = random.Random(4)
+    text = lambda i: " ".join([f"w{rng.randrange(500)}" for _ in range(rng.choice([20, 1000]))] + ["scoundrel"] * (i % 3 == 0))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1500)], "doc_id long, text string")
+    model = importance.fit(docs, [i for i in range(1000) if i % 3], [i for i in range(1000) if i % 3 == 0])
+    kept = {r.doc_id: r.kept for r in importance.resample(docs, model).collect()}
+    assert np.mean([kept[i] == bool(i % 3) for i in range(1000, 1500)]) > 0.95
+
+
 def test_document_words_equal_split(spark):
     texts = [None, "", " \n\t", "a", " a  b\n", "é\x0b\x0cx\r\n\r", "x\u00a0y z\x1c ", "word " * 30000]
     got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", mixing.document_words()).collect()
