@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm import decontamination, importance, line_dedup, mixing, near_duplicates, quality_rules, repeated_bytes, sentence_dedup, token_files
-from crumbline.llm.tables import read_documents
+from crumbline.llm import decontamination, importance, line_dedup, mixing, near_duplicates, passage_dedup, quality_rules, repeated_bytes, sentence_dedup, token_files
+from crumbline.llm.tables import read_documents, saved
 
 # Source weights by order of name, repeating, and the mix's size as a share of all words.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (5.0, 2.0, 1.0), 1.5, 2
@@ -20,9 +20,10 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of sentences that an earlier document has."""
+    """Every document without the runs of sentences and the long passages that an earlier document has."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return sentence_dedup.drop_repeated_sentences(docs)
+    left = saved(sentence_dedup.drop_repeated_sentences(docs), "without-sentences")
+    return passage_dedup.drop_repeated_passages(left)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crumbline.llm import line_dedup, near_duplicates, repeated_bytes, sentence_dedup
+from crumbline.llm import line_dedup, near_duplicates, passage_dedup, repeated_bytes, sentence_dedup
 
 L = repeated_bytes.LENGTH
 
@@ -99,3 +99,16 @@ def test_near_duplicate_found_after_a_failed_comparison(spark, monkeypatch):
     texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)]
     docs = spark.createDataFrame([*enumerate(texts), (9, texts[2] + " more")], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0: 0, 1: 1, 2: 2, 9: 2}
+
+
+def test_passages_within_long_sentences_go(spark, docs, no_docs):
+    word = lambda name, n: " ".join(f"{name}{k}é" for k in range(n))
+    texts = [word("a", 30) + " " + word("p", 80) + " " + word("b", 30), word("c", 9) + "  " + word("p", 80).replace(" ", "\n") + " " + word("d", 9)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    first, second = (r.text for r in passage_dedup.drop_repeated_passages(rows).orderBy("doc_id").collect())
+    edge = passage_dedup.PASSAGE - passage_dedup.RUN
+    assert first == texts[0] and second.startswith(word("c", 9)) and second.endswith(word("d", 9))
+    assert len(second.split()) <= 18 + 2 * edge
+    got = {r.doc_id: r.text for r in passage_dedup.drop_repeated_passages(docs).collect()}
+    assert got[1] == " ".join(f"w{i:03d}" for i in range(400)) and len(got[2].split()) <= 2 * edge and got[4] is None
+    assert passage_dedup.drop_repeated_passages(no_docs).count() == 0
