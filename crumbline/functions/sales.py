@@ -34,6 +34,14 @@ def sale_hour(sale_time: Column) -> Column:
     return F.when(sale_time.rlike(CLOCK_TEXT) & (hour <= 23), hour)
 
 
+def sale_moment(sale_date: Column, sale_time: Column) -> Column:
+    """Date and time of a sale as one UTC timestamp; NULL for the times that :func:`sale_hour`
+    can't read. Missing seconds are 0."""
+    part = lambda n: F.coalesce(F.try_element_at(F.split(sale_time, ":"), F.lit(n)).try_cast("int"), F.lit(0))
+    seconds = sale_hour(sale_time) * 3600 + part(2) * 60 + part(3)
+    return F.timestamp_seconds(F.unix_seconds(sale_date.cast("timestamp")) + seconds)
+
+
 def parse_date(text: Column) -> Column:
     """DATE for text written exactly YYYY-MM-DD that names a real day, else NULL.
 

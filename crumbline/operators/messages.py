@@ -7,7 +7,7 @@ id, which spreads evenly even when one client sends a large share of messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions import messages as M
@@ -81,3 +81,21 @@ def approx_clients_per_day(messages: DataFrame) -> DataFrame:
     ok = M.decode(messages).where((F.col("status") == M.OK) & F.col("clientid").isNotNull())
     return ok.groupBy(F.to_date("publish_time").alias("day")).agg(
         distinct_estimate("clientid").alias("n_clients_est"))
+
+
+def client_retention(messages: DataFrame) -> DataFrame:
+    """Per cohort (the month of a client's earliest message) and month since: clients with a message.
+
+    Each client is reduced to its set of months before any shuffle, so a client with many messages
+    is a short list. Redeliveries repeat a publish_time and change no set."""
+    ok = M.decode(messages).where((F.col("status") == M.OK) & F.col("clientid").isNotNull())
+    month = F.year("publish_time") * 12 + F.month("publish_time") - 1
+    clients = ok.groupBy("clientid").agg(F.collect_set(month).alias("months"))
+    first = F.array_min("months")
+    active = clients.select(first.alias("first"), F.explode(F.transform("months", lambda m: m - first)).alias("months_later"))
+    counts = active.groupBy("first", "months_later").agg(F.count(F.lit(1)).alias("n_active"))
+    # All of a cohort's clients are active in month 0.
+    n_clients = F.max(F.when(F.col("months_later") == 0, F.col("n_active"))).over(Window.partitionBy("first"))
+    return counts.select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        "months_later", n_clients.alias("n_clients"), "n_active", (F.col("n_active") / n_clients).alias("share"))

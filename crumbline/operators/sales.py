@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crumbline.functions.sales import sale_hour
+from crumbline.functions.sales import sale_hour, sale_moment
 
 
 def _pair(item: Column | str = "item", txn: Column | str = "txn_id") -> Column:
@@ -224,3 +224,13 @@ def item_share_of_day(sales: DataFrame) -> DataFrame:
 def sales_by_day(sales_with_value: DataFrame) -> DataFrame:
     """(sale_date, line) with the raw line text, for writing one folder per date."""
     return sales_with_value.select("sale_date", F.col("value").alias("line"))
+
+
+def receipt_time_span(sales: DataFrame) -> DataFrame:
+    """Per receipt: first and last readable moment of sale, sale dates, and whether its lines disagree
+    on the date. Dates of a receipt are a set before the shuffle, however many lines it has."""
+    moment = sale_moment(F.col("sale_date"), F.col("sale_time"))
+    spans = sales.groupBy("txn_id").agg(
+        F.min(moment).alias("first_time"), F.max(moment).alias("last_time"),
+        F.size(F.collect_set("sale_date")).cast("bigint").alias("n_dates"))
+    return spans.withColumn("dates_differ", F.col("n_dates") > 1)

@@ -53,3 +53,18 @@ def parse_count_lines(lines: DataFrame, text: str = "line", keep: tuple[str, ...
 
 def approx_distinct_words(lines: DataFrame, text: str = "line") -> DataFrame:
     return words(lines, text).agg(distinct_estimate("word", lg_k=16).alias("n_words_est"))
+
+
+def key_words(by_file: DataFrame, n_all: int, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file with the highest ``score``: their share of the file's words times
+    the log of how few of the ``n_all`` files have them.
+
+    ``by_file`` has ``path, word, n`` for every word of every file. Only the best ``k`` words that a
+    task sees of a file are shuffled to be ranked."""
+    files = by_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    totals = by_file.groupBy("path").agg(F.sum("n").alias("total"))
+    score = F.round(F.col("n") / F.col("total") * F.log(F.lit(n_all) / F.col("n_files")), 9)
+    scored = by_file.join(files, "word").join(totals, "path").withColumn("score", score)
+    order = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("path", "rank", "word", "n", "n_files", "score")

@@ -46,3 +46,8 @@ def client_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.approx_clients_per_day(message_log(spark, data_dir))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the clients first seen in a month, how many are active in each later month."""
+    return MO.client_retention(message_log(spark, data_dir))

@@ -52,3 +52,14 @@ BASKET_MESSAGE_ITEMS_SQL = DECODED + """
   SELECT message_id, json_extract_string(e, '$') AS item FROM baskets WHERE json_type(e) = 'VARCHAR'
 )
 SELECT item, count(*) AS n_mentions, count(DISTINCT message_id) AS n_messages FROM mentions GROUP BY item"""
+
+
+CLIENT_RETENTION_SQL = DECODED + """
+, months AS (
+  SELECT DISTINCT clientid, date_trunc('month', timezone('UTC', publish_time))::DATE AS month FROM uniq WHERE clientid IS NOT NULL
+), cohorts AS (SELECT *, min(month) OVER (PARTITION BY clientid) AS cohort FROM months)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later,
+       first_value(count(*)) OVER (PARTITION BY cohort ORDER BY datediff('month', cohort, month)) AS n_clients,
+       count(*) AS n_active,
+       count(*) / first_value(count(*)) OVER (PARTITION BY cohort ORDER BY datediff('month', cohort, month)) AS share
+FROM cohorts GROUP BY cohort, datediff('month', cohort, month)"""

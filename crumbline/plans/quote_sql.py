@@ -69,3 +69,15 @@ WITH b AS (
 SELECT date, n_rows, mean_usd, lag(date) OVER (ORDER BY date) AS prev_date,
        mean_usd - lag(mean_usd) OVER (ORDER BY date) AS change
 FROM b"""
+
+
+QUOTE_DAILY_CHANGE_SQL = """
+WITH days AS (
+  SELECT CAST(timezone('UTC', date) AS DATE) AS day,
+         last(usd ORDER BY date, usd) FILTER (WHERE usd IS NOT NULL) AS last_usd,
+         last(eur ORDER BY date, eur) FILTER (WHERE eur IS NOT NULL) AS last_eur
+  FROM rate_history WHERE date IS NOT NULL GROUP BY 1
+)
+SELECT day, last_usd, last_eur, lag(day) OVER (ORDER BY day) AS prev_day,
+       last_usd - lag(last_usd) OVER (ORDER BY day) AS usd_change, last_eur - lag(last_eur) OVER (ORDER BY day) AS eur_change
+FROM days"""

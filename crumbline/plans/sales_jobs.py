@@ -19,9 +19,10 @@ from crumbline import schemas
 from crumbline.functions import render
 from crumbline.functions.lines import first_field
 from crumbline.functions.sales import classified_rows, quarantine_rows, sales_rows
-from crumbline.operators import approx, baskets, quality
+from crumbline.operators import approx, baskets, forecast, quality, revenue
 from crumbline.operators import sales as S
 from crumbline.session import run_dir
+from crumbline.sources import file_loads
 from crumbline.sources.tables import read_table, scan_files
 from crumbline.sources.text import read_lines, read_lines_by_key, read_numbered_lines, write_lines, write_lines_by_key
 
@@ -341,6 +342,50 @@ def approx_heavy_items(spark: SparkSession, data_dir: str, phi: float = 0.01, ep
     return approx.heavy_hitters(sales(spark, data_dir), "item", phi, epsilon)
 
 
+# ---------------------------------------------------------------- loads by file
+
+def ingest_sales_files(spark: SparkSession, path: str, out: str, root: str | None = None) -> str:
+    """Parse the export files at ``path`` (a file, folder or glob) into the table ``out``, to be read with
+    :func:`read_ingested` and :func:`read_quarantine`. Names of files count from ``root`` on."""
+    return ingest_sales(read_numbered_lines(spark, path, root), out)
+
+
+def nightly_sales_load(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01") -> DataFrame:
+    """Load the files exported before ``cutoff``, then the others, and these once more as after a
+    failure. Per sale date of the table: lines, and those from files of the later load."""
+    day = quality.export_day(F.col("source_file"))
+    new = day >= F.lit(cutoff).cast("date")
+    lines = basket_lines(spark, data_dir).where(day.isNotNull())
+    path = run_dir(spark, "nightly_sales_load")
+    for files in (~new, new, new):
+        file_loads.load_files(lines.where(files), path)
+    return file_loads.read_sales(spark, path).groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(new).alias("n_added"))
+
+
+# ---------------------------------------------------------------- money and demand
+
+def item_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date and item, pieces sold and money taken in EUR."""
+    return revenue.item_revenue(revenue.priced_lines(sales(spark, data_dir), read_table(spark, data_dir, "line_amounts")))
+
+
+def daily_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date, money taken in EUR and in USD, at the price last loaded by the end of the day."""
+    return revenue.daily_revenue_usd(item_revenue_daily(spark, data_dir), read_table(spark, data_dir, "rate_history"))
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2024-12-16") -> DataFrame:
+    """Lines of each item expected on each of the seven days from ``start`` on, to plan the baking."""
+    return forecast.demand_forecast(sales(spark, data_dir), start)
+
+
+def receipt_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each receipt of a till or an open tab began and ended."""
+    tabs = read_table(spark, data_dir, "tab_lines")
+    return S.receipt_time_span(sales_rows(basket_lines(spark, data_dir).unionByName(tabs)))
+
+
 # ---------------------------------------------------------------- the sales entry point
 
 @dataclass

@@ -197,3 +197,41 @@ SELECT x AS antecedent, y AS consequent, n_receipts / n AS support, n_receipts /
        (n_receipts / ix.n_item) / (iy.n_item / n) AS lift
 FROM both_ways JOIN ic ix ON ix.item = x JOIN ic iy ON iy.item = y, nr
 WHERE n_receipts / n >= 0.005 AND n_receipts / ix.n_item >= 0.1"""
+
+
+NIGHTLY_SALES_LOAD_SQL = SALES + """
+SELECT sale_date, count(*) AS n_lines, count(*) FILTER (WHERE export_day >= DATE '2024-12-01') AS n_added
+FROM (SELECT *, TRY_CAST(replace(regexp_extract(source_file, '^exports/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '/', '-') AS DATE) AS export_day
+      FROM sales)
+WHERE export_day IS NOT NULL GROUP BY sale_date"""
+
+REVENUE = SALES + """
+, revenue AS (
+  SELECT sale_date, item, count(*) AS n_lines,
+         count(*) - count(quantity * unit_price) AS n_unpriced,
+         CAST(coalesce(sum(quantity) FILTER (WHERE unit_price IS NOT NULL), 0) AS BIGINT) AS units,
+         CAST(coalesce(sum(CAST(quantity AS DECIMAL(18, 0)) * unit_price), 0) AS DECIMAL(38, 2)) AS revenue
+  FROM sales LEFT JOIN (SELECT DISTINCT * FROM line_amounts) USING (source_file, line_no)
+  GROUP BY sale_date, item
+)
+"""
+
+ITEM_REVENUE_DAILY_SQL = REVENUE + "SELECT * FROM revenue"
+
+DAILY_REVENUE_USD_SQL = REVENUE + """
+, days AS (SELECT sale_date, CAST(sum(revenue) AS DECIMAL(38, 2)) AS revenue_eur FROM revenue GROUP BY sale_date)
+, rates AS (
+  SELECT timezone('UTC', date) AS rate_time, max(CAST(usd AS DOUBLE) / CAST(eur AS DOUBLE)) AS rate
+  FROM rate_history WHERE usd > 0 AND eur > 0 GROUP BY date
+)
+SELECT sale_date, revenue_eur, rate_time, rate, revenue_eur * rate AS revenue_usd
+FROM (SELECT *, CAST(sale_date + 1 AS TIMESTAMP) - INTERVAL 1 MICROSECOND AS day_end FROM days)
+ASOF LEFT JOIN rates ON day_end >= rate_time"""
+
+RECEIPT_TIME_SPAN_SQL = SALES.replace("FROM basket_lines", "FROM (FROM basket_lines UNION ALL FROM tab_lines)") + """
+SELECT txn_id, min(moment) AS first_time, max(moment) AS last_time, count(DISTINCT sale_date) AS n_dates,
+       count(DISTINCT sale_date) > 1 AS dates_differ
+FROM (SELECT *, CASE WHEN regexp_full_match(sale_time, '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')
+                     THEN sale_date + CAST(sale_time || CASE WHEN len(sale_time) < 6 THEN ':00' ELSE '' END AS INTERVAL) END AS moment
+      FROM sales)
+GROUP BY txn_id"""

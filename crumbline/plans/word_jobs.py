@@ -9,7 +9,8 @@ from crumbline.functions import render
 from crumbline.operators import words as WO
 from crumbline.session import run_dir
 from crumbline.sources.tables import read_table, scan_files
-from crumbline.sources.text import write_lines
+from crumbline.sources.text import read_lines, write_lines
+
 
 def corpus_lines(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Lines of the text files, optionally only those whose path matches a glob."""
@@ -24,7 +25,15 @@ def write_word_counts(counts: DataFrame, path: str, overwrite: bool = False) ->
 def word_count(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Occurrences of every word in the files whose path matches the glob ``pattern`` (all
     files when None), read as one input; also written as WORD:N lines."""
-    lines = corpus_lines(spark, data_dir, pattern)
+    return _counted(spark, corpus_lines(spark, data_dir, pattern))
+
+
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`word_count` for the text files at ``path`` (a file, folder or glob)."""
+    return _counted(spark, read_lines(spark, path).withColumnRenamed("value", "line"))
+
+
+def _counted(spark: SparkSession, lines: DataFrame) -> DataFrame:
     out = run_dir(spark, "word_count")
     WO.word_count(lines).write.parquet(f"{out}/table")
     counts = spark.read.parquet(f"{out}/table")
@@ -48,6 +57,14 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return WO.top_words(corpus_lines(spark, data_dir), k)
 
 
+def file_key_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each text file apart from the others."""
+    path = f"{run_dir(spark, 'file_key_words')}/counts"
+    WO.word_count_by_file(corpus_lines(spark, data_dir)).write.parquet(path)
+    by_file = spark.read.parquet(path)
+    return WO.key_words(by_file, by_file.select("path").distinct().count(), k)
+
+
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return WO.word_document_frequency(corpus_lines(spark, data_dir))
 

@@ -19,3 +19,14 @@ FROM (SELECT word, count(*) AS n FROM words GROUP BY word) ORDER BY n DESC, word
 
 LINE_TOKENS_SQL = """
 SELECT path, line_no, regexp_extract_all(line, '[\\p{L}\\p{N}_'']+') AS tokens FROM corpus_lines"""
+
+
+FILE_KEY_WORDS_SQL = WORDS + """
+, counts AS (SELECT path, word, count(*) AS n FROM words GROUP BY path, word)
+, scored AS (
+  SELECT path, word, n, count(*) OVER (PARTITION BY word) AS n_files,
+         round(n / sum(n) OVER (PARTITION BY path) * ln((SELECT count(DISTINCT path) FROM counts) / count(*) OVER (PARTITION BY word)), 9) AS score
+  FROM counts
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, n_files, score
+FROM scored QUALIFY rank <= 10"""

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _file_name(root: str | None) -> Column:
+    """Path of the file a row was read from, without ``root`` if one is given."""
+    path = F.col("_metadata.file_path")
+    if root is None:
+        return path
+    # Spark gives paths as URLs, in which "+" stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, F.lit(f"{root.rstrip('/')}/")) + len(root.rstrip("/")) + 1)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Every line of every file matching ``path`` (a file, folder or glob) as
-    ``source_file, line_no, value``, with 1-based line numbers.
+    ``source_file, line_no, value``, with 1-based line numbers. ``source_file`` is the file's path within
+    the folder ``root``, or all of it.
 
     A large file is read as several splits. Lines are counted within their split, and a table with
     a row per split adds the lines before it. Lines keep a trailing carriage return; only '\\n'
     separates lines, and a final newline does not start an extra empty line.
     """
     lines = read_lines(spark, path).select(
-        F.col("_metadata.file_path").alias("source_file"),
+        _file_name(root).alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         "value",
