@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm import decontamination, importance, line_dedup, mixing, near_duplicates, passage_dedup, quality_rules, repeated_bytes, sentence_dedup, token_files
+from crumbline.llm import collocations, decontamination, importance, language_id, line_dedup, mixing, near_duplicates, passage_dedup, quality_rules, repeated_bytes, sentence_dedup, token_files
 from crumbline.llm.tables import read_documents, saved
 
 # Source weights by order of name, repeating, and the mix's size as a share of all words.
@@ -86,3 +86,15 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """What is left of every document without the 200-byte strings that occur more than once."""
     left = repeated_bytes.remove_repeated_bytes(read_documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def binding_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often for their frequency."""
+    return collocations.collocations(read_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, as told by a model that has seen none of the held-out ones."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang").withColumn("held_out", F.coalesce(language_id.held_out(F.col("doc_id")), F.lit(True)))
+    model = language_id.fit(docs.where("NOT held_out"))
+    return language_id.predict(docs, model).select("doc_id", "held_out", "lang_pred", "score")
