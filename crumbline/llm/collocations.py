@@ -26,8 +26,8 @@ from crumbline.llm.tables import saved
 
 LONGEST = 5
 # Suffixes that a task sorts at a time, and words of text that are routed together.
-ROUTE_SUFFIXES = 1 << 20
-BATCH_WORDS = 1 << 20
+ROUTE_SUFFIXES = 1 << 19
+BATCH_WORDS = 1 << 18
 # One in SAMPLED suffixes tells which leading words are too frequent for one task.
 SAMPLED = 64
 

@@ -1,11 +1,11 @@
 """Select documents that read like a target set, by importance resampling.
 
-Two generative models of hashed words are compared: one of the target documents, one of all
-documents. A document's log importance weight is the mean over its words of
-``log p_target(word) - log p_raw(word)``, counted as TYPICAL_WORDS words, so that documents of any
-length compare. The word that speaks most for an unwanted document lowers it further: one insult
-in a long text is lost in the mean. Documents are then drawn without replacement in proportion to
-their weights, by adding Gumbel noise to the logs and taking the top k.
+Two generative models of hashed words and word pairs are compared: one of the target documents, one
+of all documents. A document's log importance weight is the mean over its words and pairs of
+``log p_target(gram) - log p_raw(gram)``, counted as TYPICAL_GRAMS of them, so that documents of any
+length compare. The word that speaks most for an unwanted document lowers it further: one insult in a
+long text is lost in the mean. Documents are then drawn without replacement in proportion to their
+weights, by adding Gumbel noise to the logs and taking the top k.
 """
 
 from __future__ import annotations
@@ -18,29 +18,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.llm.hashing import TextSlice, text_slices
-from crumbline.llm.tables import budget_cut
+from crumbline.llm.hashing import TextSlice, mix, text_slices
+from crumbline.llm.tables import budget_cut, saved
 
 BUCKET_BITS = 20
-# Added to every bucket's count: words too rare to tell the models apart hardly count.
+# Added to every bucket's count: words and pairs too rare to tell the models apart hardly count.
 PRIOR = 10.0
-# The mean weight of a text's words counts as often, its worst word as often.
-TYPICAL_WORDS, WORST_WORD = 100, 10
+# The mean weight of a text's words and pairs counts as often, its worst word as often.
+TYPICAL_GRAMS, WORST_WORD = 60, 10
 _MARKS = np.isin(np.arange(256), [ord(c) for c in ".,:;!?"])
 
 
 def _buckets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word, a mark at its end left out, and the number of words before each row."""
+    """Buckets of every word, a mark at its end left out, and of it with the next word, and the number of
+    buckets before each row. A text's last word has its end for a next word."""
     starts, ends, bounds = part.words()
     ends = ends - (_MARKS[part.data[ends - 1]] & (ends - starts > 1)) if len(ends) else ends
-    return (part.span_hashes(starts, ends) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), bounds
+    words = part.span_hashes(starts, ends)
+    following = np.append(words[1:], np.uint64(0))
+    following[bounds[1:][np.diff(bounds) > 0] - 1] = 0
+    grams = np.stack([words, mix(words * np.uint64(3) + following)], axis=1).ravel()
+    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 2 * bounds
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
     """``log_ratio`` and ``harm`` have a value per bucket: how much more often target documents use its
-    words than all documents do, and how much more often target documents hold them than unwanted ones
-    do, 0 at most. ``cut`` is the weight from which documents count as wanted."""
+    words and pairs than all documents do, and how much more often target documents hold them than
+    unwanted ones do, 0 at most. ``cut`` is the weight from which documents count as wanted."""
 
     log_ratio: np.ndarray
     harm: np.ndarray
@@ -56,13 +61,13 @@ def log_weights(model, text: Column) -> Column:
         for part in text_slices(texts):
             buckets, bounds = _buckets(part)
             ratio, harm = model.value
-            sums = np.concatenate([[0.0], np.cumsum(ratio[buckets], dtype=np.float64)])
             sizes = np.diff(bounds)
             filled = np.flatnonzero(sizes)
             if len(filled):
-                mean = (sums[bounds[1:]] - sums[bounds[:-1]])[filled] / sizes[filled]
-                worst = np.minimum.reduceat(harm[buckets], bounds[filled])
-                out[part.first + filled] = TYPICAL_WORDS * mean + WORST_WORD * worst
+                mean = np.add.reduceat(ratio[buckets].astype(np.float64), bounds[filled]) / sizes[filled]
+                # Words alone: too few unwanted documents are labelled to blame pairs.
+                worst = np.minimum.reduceat(harm[buckets[::2]], bounds[filled] // 2)
+                out[part.first + filled] = TYPICAL_GRAMS * mean + WORST_WORD * worst
         return pa.array(out)
 
     return weigh(text)
@@ -164,8 +169,9 @@ def resample(
     weighed = docs.withColumn("log_weight", log_weights(parts, text))
     key = F.when(text.rlike(r"[^\x20\x09-\x0D]"), -(F.col("log_weight") / temperature - F.log(-F.log(uniform))))
     ranked = weighed.withColumn("__key", key)
+    keys = saved(ranked.select(F.col("__key").alias("key"), "log_weight").where("key IS NOT NULL"), "importance-keys")
     if k is None:
-        k = ranked.where(F.col("__key").isNotNull() & (F.col("log_weight") >= model.cut)).count()
-    last = budget_cut(ranked, F.col("__key"), F.lit(1), k)
+        k = keys.where(F.col("log_weight") >= model.cut).count()
+    last = budget_cut(keys, F.col("key"), F.lit(1), k)
     kept = F.lit(False) if last is None else F.coalesce(F.col("__key") <= F.lit(last), F.lit(False))
     return ranked.withColumn("kept", kept).drop("__key")

@@ -17,7 +17,7 @@ _JOINED_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 # Marks that end a word. A run of them is a part of its own.
 _MARKS = ".,:;!?%*#$&|"
 _NOT_LATIN = re.compile("[^\0-ɏ]")
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 class _Known(dict):
@@ -40,8 +40,8 @@ class TextEncoder:
 
     A byte-level BPE tokenizer splits a text before it merges bytes, and a space before a word
     starts a new part. So a text may be cut at its spaces and newlines, and the ids of a word that has been
-    seen before are looked up. Texts with runs of white space, and all texts of other kinds of
-    tokenizers, are encoded whole.
+    seen before are looked up. Texts with runs of white space or special tokens, and all texts of other
+    kinds of tokenizers, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,6 +63,8 @@ class TextEncoder:
         for char in [*map(chr, range(0x800)), *map(chr, range(0x800, 0xD800, 0x40)), *map(chr, range(0xE000, 0x110000, 0x1000))]:
             signs |= zip(char.encode(), "".join(part for part, _ in bare.pre_tokenize_str(char)))
         self.signs = "".join(signs.get(byte, "\ufffe") for byte in range(256))
+        special = [re.escape(token["content"]) for token in spec.get("added_tokens") or []]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.code = self.dtype.char
         self.words = _Known(self._word)
 
@@ -82,7 +84,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, packed as ``dtype``."""
-        if not self.by_word or "\0" in text or _JOINED_SPACE.search(text):
+        if not self.by_word or "\0" in text or _JOINED_SPACE.search(text) or self.special.search(text):
             return self._whole(text)
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return b"".join(map(self.words.__getitem__, pieces))

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crumbline.llm import chat, decontamination, importance, mixing, quality_rules, token_files
+from crumbline.llm.tokenizing import TextEncoder
 
 
 def test_token_files_round_trip(docs, no_docs, tokenizer):
@@ -23,6 +25,15 @@ def test_token_files_round_trip(docs, no_docs, tokenizer):
     assert token_files.write_token_files(no_docs, tokenizer).count() == 0
 
 
+def test_encoder_equals_the_tokenizer(tokenizer):
+    rng = random.Random(1)
+    encoder, whole = TextEncoder(Path(tokenizer).read_text()), Tokenizer.from_file(tokenizer)
+    parts = ["<|endoftext|>", "<|", " ", "\n", "\t", "word", "é", "don't", "12", "?", "\0"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_targets(spark, no_docs):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a", "b", "c", None])) for i in range(4000)]
