@@ -6,9 +6,10 @@ texts share each with a probability equal to their weighted Jaccard similarity.
 in a band of samples are candidates; candidates with enough samples in common are compared run
 by run, and those at or above the threshold are linked. A class is what links hold together.
 
-Texts of a band are first compared with its lowest one. After that, only texts of different
-classes are compared, the most alike first, until every candidate pair is either compared or
-within one class.
+Texts of a band are first compared with its lowest one. Those that still have candidates in other
+classes get more samples, which tell similar texts from those that merely share a form or a source.
+After that, only texts of different classes are compared, the most alike first, until every candidate
+pair is either compared or within one class.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from crumbline.llm.tables import saved
 WIDTH = 5
 # 10 bands of 3 samples: at a similarity of 0.8, fewer than one pair in 1,000 shares no band. The
 # other samples only sharpen the estimate of what two texts have in common.
-BANDS, ROWS, SAMPLES = 10, 3, 90
+BANDS, ROWS, SAMPLES, MORE_SAMPLES = 10, 3, 90, 360
 # Candidates this far below the threshold in common samples aren't compared. The share of common
-# samples strays from the similarity by 0.04 on average.
-SLACK = 0.12
+# samples strays from the similarity by 0.04 on average, by 0.02 with more samples.
+SLACK, LESS_SLACK = 0.12, 0.07
 # Large bands are compared block by block, each pair of blocks in a task's memory.
 BLOCK_TEXTS = 2048
 # How many others a text is compared with in the first round; each further round takes GROWTH times as many.
@@ -42,7 +43,7 @@ WORD_BITS = 16
 
 _SCALE_BITS = 14
 _LOG_SCALES = np.log(np.random.default_rng(20).gamma(2, 1, 1 << _SCALE_BITS)).astype(np.float32)
-_FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, MORE_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _exponential(bits: np.ndarray) -> np.ndarray:
@@ -79,13 +80,13 @@ def _profile(part: TextSlice, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs[at], np.add.reduceat(weights, at).astype(np.float32), np.searchsorted(row[at], np.arange(len(part) + 1))
 
 
-def _samples(runs: np.ndarray, weights: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """SAMPLES hashes per row that has runs. A sample is the run with the lowest value; the value
+def _samples(runs: np.ndarray, weights: np.ndarray, before: np.ndarray, count: int = SAMPLES) -> np.ndarray:
+    """``count`` hashes per row that has runs. A sample is the run with the lowest value; the value
     says which run and weight level it is."""
     filled = np.flatnonzero(np.diff(before))
     starts, logs = before[filled], np.log(weights)
-    out = np.empty((len(filled), SAMPLES), np.uint64)
-    for k in range(SAMPLES):
+    out = np.empty((len(filled), count), np.uint64)
+    for k in range(count):
         # Consistent weighted sampling takes r and c from a gamma distribution and a uniform beta.
         # r * beta and r * (1 - beta) are independent and exponential. They decide which run of a long
         # text is lowest, so all bits of a run's hash count.
@@ -152,6 +153,22 @@ def sketches(rarity, text: Column) -> Column:
     return sketch(text)
 
 
+def more_samples(rarity, text: Column) -> Column:
+    """One byte of each of MORE_SAMPLES samples per text; null without words."""
+
+    @F.arrow_udf("binary")
+    def sample(texts: pa.Array) -> pa.Array:
+        out: list = [None] * len(texts)
+        for part in text_slices(texts):
+            runs, weights, before = _profile(part, rarity.value)
+            small = (_samples(runs, weights, before, MORE_SAMPLES) >> np.uint64(56)).astype(np.uint8)
+            for row, found in zip(np.flatnonzero(np.diff(before)).tolist(), small):
+                out[part.first + row] = found.tobytes()
+        return pa.array(out, pa.binary())
+
+    return sample(text)
+
+
 def similarity(rarity, left: Column, right: Column) -> Column:
     """The weighted Jaccard similarity of two texts."""
 
@@ -185,7 +202,7 @@ def _agreement(left: Column, right: Column) -> Column:
 
 
 def _sample_rows(samples: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(-1, SAMPLES)
+    return np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(len(samples), -1)
 
 
 def _closest_pairs(low: float, skip: int, most: int):
@@ -205,7 +222,7 @@ def _closest_pairs(low: float, skip: int, most: int):
             others, roots = samples[there], root[there]
             for at in (begin + np.flatnonzero(mine)).tolist():
                 common = np.count_nonzero(others == samples[at], axis=1)
-                likely = np.flatnonzero((common >= low * SAMPLES) & (roots != root[at]))
+                likely = np.flatnonzero((common >= low * samples.shape[1]) & (roots != root[at]))
                 if len(likely) > skip:
                     best = likely[np.argsort(-common[likely], kind="stable")[skip:most]]
                     left.append(np.full(len(best), node[at]))
@@ -233,7 +250,8 @@ def _closest_pairs(low: float, skip: int, most: int):
 
 def _blocks(bands: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows ``block, seeks, node, root, samples`` in which all nodes of a band meet that have different
-    roots. ``bands`` has ``band, node``, ``roots`` the nodes that aren't roots themselves.
+    roots. ``bands`` has ``band, node``, ``nodes`` their samples, ``roots`` the nodes that aren't roots
+    themselves.
 
     Nodes of a band's most frequent root don't seek: the others find them. Both sides are cut into
     blocks of about BLOCK_TEXTS, and each pair of blocks is a block of its own.
@@ -252,18 +270,15 @@ def _blocks(bands: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return (
         placed.join(sizes, "band")
         .select("node", "root", F.explode(sides).alias("at"))
-        .join(nodes.select("node", F.col("sketch.samples").alias("samples")), "node")
+        .join(nodes, "node")
         .select("at.block", "at.seeks", "node", "root", "samples")
         .repartition("block")
         .sortWithinPartitions("block", "node")
     )
 
 
-def _alike(pairs: DataFrame, rows: DataFrame, rarity, threshold: float) -> DataFrame:
+def _alike(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
     """Those of ``pairs (a, b)`` whose texts are at least ``threshold`` alike."""
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # Their number grows with the corpus: no broadcast, however few they are here.
-    texts = saved(rows.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     compared = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
@@ -275,25 +290,34 @@ def _alike(pairs: DataFrame, rows: DataFrame, rarity, threshold: float) -> DataF
 def _linked_roots(rows: DataFrame, nodes: DataFrame, rarity, threshold: float) -> DataFrame:
     """``node, root`` for every node that links tie to a lower one. ``nodes`` has ``node, sketch``,
     ``rows`` the texts."""
-    low = threshold - SLACK
     hashes = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, sketch.bands[i]))")
     banded = nodes.select("node", F.explode(hashes).alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     bands = saved(banded.join(shared.drop("n"), "band"), "text-bands")
 
+    # Their number grows with the corpus: no broadcast, however few they are here.
+    some = bands.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    texts = saved(rows.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+
     samples = lambda end: nodes.select(F.col("node").alias(end), F.col("sketch.samples").alias(f"{end}_samples"))
     firsts = bands.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    likely = firsts.join(samples("a"), "a").join(samples("b"), "b").where(_agreement(F.col("a_samples"), F.col("b_samples")) >= low)
+    likely = firsts.join(samples("a"), "a").join(samples("b"), "b").where(_agreement(F.col("a_samples"), F.col("b_samples")) >= threshold - SLACK)
     tested = saved(likely.select("a", "b"), "text-pairs")
-    roots = component_roots(_alike(tested, rows, rarity, threshold))
+    roots = component_roots(_alike(tested, texts, rarity, threshold))
+
+    placed = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = placed.join(mixed, "band", "left_semi").select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    sampled = texts.join(unsettled, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), more_samples(rarity, F.col("text")).alias("samples"))
+    sampled = saved(sampled, "more-text-samples")
 
     skip, most, cut = 0, CLOSEST, True
     while cut:
-        found = _blocks(bands.select("band", "node"), nodes, roots).mapInArrow(_closest_pairs(low, skip, most), "a long, b long, cut boolean")
+        found = _blocks(bands.select("band", "node"), sampled, roots).mapInArrow(_closest_pairs(threshold - LESS_SLACK, skip, most), "a long, b long, cut boolean")
         pairs = saved(found.groupBy("a", "b").agg(F.max("cut").alias("cut")), "text-pairs")
         cut = bool(pairs.agg(F.max("cut")).first()[0])
         fresh = saved(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti"), "text-pairs")
-        links = _alike(fresh, rows, rarity, threshold)
+        links = _alike(fresh, texts, rarity, threshold)
         tested = tested.union(fresh)
         # While roots stay the same, so does each node's order, and its first ones are done.
         skip, most = most, most * GROWTH

@@ -71,6 +71,7 @@ def test_near_duplicates_far_apart_in_a_large_band(spark, monkeypatch):
         F.unhex(F.repeat(F.lit("07"), near_duplicates.SAMPLES)).alias("samples"),
     )
     monkeypatch.setattr(near_duplicates, "sketches", lambda rarity, text: same)
+    monkeypatch.setattr(near_duplicates, "more_samples", lambda rarity, text: F.unhex(F.repeat(F.lit("07"), near_duplicates.MORE_SAMPLES)))
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 30)
     text = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
     rows = [(i, text(i)) for i in range(100)] + [(1000 + i, text(i) + " more") for i in (5, 60, 99)]
@@ -96,6 +97,7 @@ def test_near_duplicate_found_after_a_failed_comparison(spark, monkeypatch):
         F.unhex(F.repeat(F.lit("07"), near_duplicates.SAMPLES)).alias("samples"),
     )
     monkeypatch.setattr(near_duplicates, "sketches", lambda rarity, text: same)
+    monkeypatch.setattr(near_duplicates, "more_samples", lambda rarity, text: F.unhex(F.repeat(F.lit("07"), near_duplicates.MORE_SAMPLES)))
     texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(3)]
     docs = spark.createDataFrame([*enumerate(texts), (9, texts[2] + " more")], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0: 0, 1: 1, 2: 2, 9: 2}
