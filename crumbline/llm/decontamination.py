@@ -84,20 +84,50 @@ class ItemIndex:
     postings: list[np.ndarray] = field(default_factory=list)
 
 
-def build_index(texts: list[tuple[int, str]], frequent: dict[int, int], threshold: float) -> ItemIndex:
+@dataclass(frozen=True)
+class TermStatistics:
+    """Over all items: their number and mean length, and how many have each of the sorted ``terms``."""
+
+    items: int
+    mean: float
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+def term_statistics(texts: DataFrame) -> TermStatistics:
+    """Statistics of a column of item texts. Spark counts; the driver gets a row per term of the items."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0), lower=True):
+                words, bounds = _words(part)
+                sizes = np.diff(bounds)
+                row = np.repeat(np.arange(len(part)), sizes)
+                terms, n = np.unique(np.unique(np.stack([row.astype(np.uint64), words]), axis=1)[1], return_counts=True)
+                # Two more rows count all items with words, and all their words.
+                terms, kind = pa.array([0, 0, *terms.view(np.int64).tolist()], pa.int64()), ["items", "words"] + ["term"] * len(n)
+                yield pa.record_batch([terms, pa.array(kind, pa.string()), pa.array([np.count_nonzero(sizes), len(words), *n])], names=["term", "kind", "n"])
+
+    found = texts.mapInArrow(count, "term long, kind string, n long").groupBy("kind", "term").agg(F.sum("n").alias("n")).toPandas()
+    total = lambda kind: int(found.loc[found.kind == kind, "n"].sum())
+    rows = found[found.kind == "term"]
+    terms = rows.term.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    return TermStatistics(total("items"), total("words") / max(total("items"), 1), terms[order], rows.n.to_numpy(np.int64)[order])
+
+
+def build_index(texts: list[tuple[int, str]], known: TermStatistics, frequent: dict[int, int], threshold: float) -> ItemIndex:
     """Index ``(item id, text)`` pairs. ``frequent`` counts terms in some documents: it says which
     terms to leave out of the postings and has no effect on what is found."""
     words = [(i, text, _hashes(text)) for i, text in texts]
     words = [w for w in words if len(w[2])]
     if not words:
         return ItemIndex([], threshold, 1)
-    found, df = np.unique(np.concatenate([np.unique(w) for _, _, w in words]), return_counts=True)
-    idf = np.log(1 + (len(words) - df + 0.5) / (df + 0.5))
-    mean = np.mean([len(w) for _, _, w in words])
+    idf = np.log(1 + (known.items - known.counts + 0.5) / (known.counts + 0.5))
     items = []
     for i, text, w in words:
         terms, tf = np.unique(w, return_counts=True)
-        scores = idf[np.searchsorted(found, terms)] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(w) / mean))
+        scores = idf[np.searchsorted(known.terms, terms)] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(w) / known.mean))
         question, answer = split_item(text)
         items.append(Item(i, terms, scores / scores.sum(), _shingles(_hashes(question)), np.unique(_hashes(answer))))
     index = ItemIndex(items, threshold, max(len(w) for _, _, w in words))
@@ -196,17 +226,18 @@ def mark_contaminated(
 
     An item is found if a passage scores at least ``threshold`` of the item's own score, holds
     ``overlap`` of the five-word runs of its question and ``overlap`` of the words of its answer.
-    Null and empty texts hold nothing, items without words are never found, and repeated items
-    are found each. The benchmark is read in parts of INDEX_ITEMS items, each searched in all
-    documents; the documents' rows are never joined or shuffled.
+    Null and empty texts hold nothing, items of fewer than WIDTH words are too short to be found in
+    longer texts, and repeated items are found each. The benchmark is read in parts of INDEX_ITEMS
+    items, each searched in all documents, with term statistics of all items; the documents' rows are never joined or shuffled.
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_id_col).cast("long"), item_text_col)
     frequent = word_frequencies(docs.select(F.col(f"`{text_col}`")))
+    known = term_statistics(items.select(item_text_col))
     parts = max(1, -(-items.count() // INDEX_ITEMS))
     found = []
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64(item_text_col), F.lit(parts)) == k).orderBy(item_id_col, item_text_col).collect()
-        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows], frequent, threshold))
+        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows], known, frequent, threshold))
         found.append(find_items(index, overlap, F.col(f"`{text_col}`")))
     return docs.withColumn("benchmark_items", F.concat(*found))

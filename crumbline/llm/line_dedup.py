@@ -32,9 +32,13 @@ def host(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
+# Two pages that agree may be copies; a third one makes a line a part of the site.
+FEWEST_PAGES = 3
+
+
 def boilerplate(lines: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Per host, the hashes of lines on more than ``ratio`` of its pages and on at least
-    ``min_pages`` of them. ``lines`` has ``host, hashes``, a row per page.
+    """Per host, the hashes of lines on more than ``ratio`` of its pages and on at least ``min_pages`` of
+    them, or on all pages of a smaller site. ``lines`` has ``host, hashes``, a row per page.
 
     A page adds its distinct lines once, and Spark sums them before the shuffle. A host has
     fewer such lines than its pages have on average, divided by ``ratio``: the arrays stay short
@@ -42,7 +46,8 @@ def boilerplate(lines: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """
     totals = lines.groupBy("host").agg(F.count("*").alias("pages"))
     counts = lines.select("host", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= min_pages).join(totals, "host").where(F.col("n") > F.col("pages") * ratio)
+    enough = (F.col("n") > F.col("pages") * ratio) & (F.col("n") >= F.least("pages", F.lit(min_pages)))
+    frequent = counts.where(F.col("n") >= min(min_pages, FEWEST_PAGES)).join(totals, "host").where(enough)
     return frequent.groupBy("host").agg(F.collect_set("hash").alias("dropped"))
 
 
@@ -56,7 +61,8 @@ def drop_site_lines(
     """Every page as text without its site's boilerplate: the columns of ``pages`` but the HTML,
     and ``host, n_lines, n_dropped, text``.
 
-    Lines compare as 64-bit hashes within a host. Pages without a host keep all lines; a null
+    A line goes that is on more than ``ratio`` of its site's pages and on ``min_pages`` or more; on a site
+    with fewer pages, but three at least, one that is on all of them. Lines compare as 64-bit hashes within a host. Pages without a host keep all lines; a null
     page has none. Repeated rows count as pages of their own. Columns of ``pages`` named like a
     result column are replaced.
     """

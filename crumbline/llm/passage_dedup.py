@@ -76,7 +76,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     place = F.struct("id", "version", "start")
     repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = runs.join(repeated.select("hash", "first"), "hash").where(place > F.col("first"))
+    repeated = saved(repeated.select("hash", "first"), "repeated-passages")
+    later = runs.join(repeated, "hash").where(place > F.col("first"))
     spans = later.groupBy(F.col("id").alias("__id"), F.col("version").alias("__version")).agg(F.collect_set(F.struct("start", "stop")).alias("__spans"))
     marked = docs.join(spans, F.col(f"`{id_col}`").eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__version")), "left")
     return marked.withColumn(text_col, without_spans(text, F.col("__spans"))).drop("__id", "__version", "__spans")

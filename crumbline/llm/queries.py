@@ -22,7 +22,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of sentences and the long passages that an earlier document has."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    left = saved(sentence_dedup.drop_repeated_sentences(docs), "without-sentences")
+    left = saved(sentence_dedup.drop_repeated_sentences(docs), "without-sentences", compression="zstd")
     return passage_dedup.drop_repeated_passages(left)
 
 

@@ -45,7 +45,10 @@ def drop_repeated_sentences(docs: DataFrame, span: int = 3, id_col: str = "doc_i
     runs = hashed.select("id", "version", F.posexplode(run).alias("at", "hash"))
     place = F.struct("id", "version", "at")
     repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = runs.join(repeated.select("hash", "first"), "hash").where(place > F.col("first"))
+    # Few runs repeat. Once they are written, Spark knows how many, and may leave all runs where they are
+    # or split a frequent one.
+    repeated = saved(repeated.select("hash", "first"), "repeated-sentences")
+    later = runs.join(repeated, "hash").where(place > F.col("first"))
     marks = later.groupBy(F.col("id").alias("__id"), F.col("version").alias("__version")).agg(F.collect_set("at").alias("__starts"))
 
     covered = F.flatten(F.transform("__starts", lambda s: F.sequence(s, s + (span - 1))))

@@ -15,11 +15,11 @@ WORD = f"[^{WHITE}]+"
 BINS = 4096
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared folder and read it back: later steps start from the files,
     and a lost executor costs no earlier step."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -49,12 +50,15 @@ def test_later_sentences_go(docs, no_docs):
 
 
 def test_site_lines(spark):
-    # Made-up pages: one site repeats a menu, the other quotes it once.
+    # Made-up pages: one site repeats a menu, another quotes it once, a small one has it on all pages.
     page = lambda i: f"<head><title>x</title></head><p>Menu</p><script>var t='</p>'</script><p>Text {i} &amp; more</p>"
     rows = [(i, f"http://A.example/{i}", page(i)) for i in range(6)] + [(9, "https://b.example", page(9)), (10, None, None)]
+    rows += [(i, "http://c.example", page(i)) for i in (11, 12, 13)] + [(i, "http://d.example", page(i)) for i in (14, 15)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: (r.host, r.text, r.n_dropped) for r in line_dedup.drop_site_lines(pages).collect()}
     assert got[3] == ("a.example", "Text 3 & more", 1) and got[9] == ("b.example", "Menu\nText 9 & more", 0) and got[10] == (None, "", 0)
+    assert got[12] == ("c.example", "Text 12 & more", 1) and got[15][2] == 0
+    assert line_dedup.drop_site_lines(pages.limit(0)).count() == 0
 
 
 def test_near_duplicates(docs, no_docs):
@@ -114,3 +118,39 @@ def test_passages_within_long_sentences_go(spark, docs, no_docs):
     got = {r.doc_id: r.text for r in passage_dedup.drop_repeated_passages(docs).collect()}
     assert got[1] == " ".join(f"w{i:03d}" for i in range(400)) and len(got[2].split()) <= 2 * edge and got[4] is None
     assert passage_dedup.drop_repeated_passages(no_docs).count() == 0
+
+
+def brute_sentences(texts, span=3):
+    """Sentences of each text that no later copy of a run of ``span`` covers."""
+    split = [re.findall(r"[^.!?\n]+(?:[.!?\n]+\s*|\Z)|[.!?\n]+\s*", t or "") for t in texts]
+    seen, out = set(), []
+    for parts in split:
+        bare, gone = [p.rstrip() for p in parts], set()
+        for k in range(len(parts) - span + 1):
+            run = tuple(bare[k : k + span])
+            gone |= set(range(k, k + span)) if run in seen else set()
+            seen.add(run)
+        out.append("".join(p for k, p in enumerate(parts) if k not in gone))
+    return out
+
+
+def test_repeated_sentences_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["A b. ", "C d! ", "E\n", "F? ", "Gé h.  "], k=rng.randint(0, 9))) for _ in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = sentence_dedup.drop_repeated_sentences(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == brute_sentences(texts)
+
+
+def test_no_passage_is_left_twice(spark):
+    # Made up: random words around passages that several texts share, some of them cut short.
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [words(90) for _ in range(5)]
+    texts = [words(rng.randint(0, 60)) + rng.choice(passages)[rng.randint(0, 30) :] + words(rng.randint(0, 60)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = [r.text.split() for r in passage_dedup.drop_repeated_passages(docs).orderBy("doc_id").collect()]
+    runs = Counter(tuple(t[k : k + passage_dedup.PASSAGE]) for t in left for k in range(len(t) - passage_dedup.PASSAGE + 1))
+    assert max(runs.values()) == 1
+    shared = {w for p in passages for w in p}
+    assert all(set(before) - shared <= set(after) for before, after in zip(texts, left))

@@ -88,6 +88,23 @@ def test_benchmark_items_are_found(spark, docs, no_docs):
     assert decontamination.mark_contaminated(no_docs, bench).count() == 0
 
 
+def test_a_benchmark_in_parts_gives_the_same_scores(spark, monkeypatch):
+    # Made up: random items, and texts that hold one of them each.
+    rng = random.Random(6)
+    items = [(i, " ".join(f"t{int(rng.expovariate(0.05))}" for _ in range(20)) + ".") for i in range(30)]
+    bench = spark.createDataFrame([*items, (30, None), (31, "")], "item_id long, text string")
+    texts = spark.createDataFrame([(i, f"so {text} there") for i, text in items], "doc_id long, text string")
+
+    def found():
+        rows = decontamination.mark_contaminated(texts, bench).collect()
+        return {r.doc_id: sorted((x.item_id, round(x.score, 9)) for x in r.benchmark_items) for r in rows}
+
+    whole = found()
+    assert all((i, 1.0) in found for i, found in whole.items())
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 7)
+    assert found() == whole
+
+
 def test_resampling_separates_held_out_documents(spark, no_docs):
     rng = random.Random(4)
     good, bad = [f"good{i}" for i in range(50)], [f"bad{i}" for i in range(50)]
