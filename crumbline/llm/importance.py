@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from crumbline.llm.hashing import TextSlice, mix, text_slices
 from crumbline.llm.tables import budget_cut, saved
 
-BUCKET_BITS = 20
+# Words have half of the buckets, pairs the other half.
+BUCKET_BITS = 18
+BUCKETS = 2 << BUCKET_BITS
 # Added to every bucket's count: words and pairs too rare to tell the models apart hardly count.
 PRIOR = 10.0
 # The mean weight of a text's words and pairs counts as often, its worst word as often.
@@ -38,7 +40,9 @@ def _buckets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     following = np.append(words[1:], np.uint64(0))
     following[bounds[1:][np.diff(bounds) > 0] - 1] = 0
     grams = np.stack([words, mix(words * np.uint64(3) + following)], axis=1).ravel()
-    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 2 * bounds
+    buckets = (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    buckets[1::2] += BUCKETS // 2
+    return buckets, 2 * bounds
 
 
 @dataclass(frozen=True)
@@ -110,7 +114,7 @@ def fit(
     names = ["raw", "target", "target_docs", "unwanted_docs"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), 1 << BUCKET_BITS), np.int64)
+        counts = np.zeros((len(names), BUCKETS), np.int64)
         for batch in batches:
             labels = [np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), some) for some in known.value]
             for part in text_slices(batch.column(1)):
@@ -120,15 +124,15 @@ def fit(
                 counts[1] += np.bincount(buckets[labels[0][row]], minlength=counts.shape[1])
                 for total, label in zip(counts[2:], labels):
                     mine = label[row]
-                    once = np.unique((row[mine] << BUCKET_BITS) | buckets[mine])
-                    total += np.bincount(once & ((1 << BUCKET_BITS) - 1), minlength=len(total))
+                    once = np.unique(row[mine] * BUCKETS + buckets[mine])
+                    total += np.bincount(once % BUCKETS, minlength=len(total))
         used = np.flatnonzero(counts[0])
         yield pa.record_batch([pa.array(used), *(pa.array(c[used]) for c in counts)], names=["bucket", *names])
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     counted = rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["bucket", *names]))
     bucket, *found = (column.to_numpy() for column in counted.groupBy("bucket").agg(*map(F.sum, names)).toArrow().columns)
-    counts = np.zeros((len(names), 1 << BUCKET_BITS))
+    counts = np.zeros((len(names), BUCKETS))
     for total, column in zip(counts, found):
         total[bucket] = column
     raw, target, target_docs, unwanted_docs = counts
@@ -166,12 +170,12 @@ def resample(
     parts = docs.sparkSession.sparkContext.broadcast((model.log_ratio, model.harm))
     text = F.col(f"`{text_col}`")
     uniform = (F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text) / F.lit(2.0**64) + 0.5) * (1 - 2e-15) + 1e-15
-    weighed = docs.withColumn("log_weight", log_weights(parts, text))
-    key = F.when(text.rlike(r"[^\x20\x09-\x0D]"), -(F.col("log_weight") / temperature - F.log(-F.log(uniform))))
-    ranked = weighed.withColumn("__key", key)
-    keys = saved(ranked.select(F.col("__key").alias("key"), "log_weight").where("key IS NOT NULL"), "importance-keys")
+    filled = text.rlike(r"[^\x20\x09-\x0D]")
+    key = lambda noise: -(F.col("log_weight") / temperature - F.log(-F.log(noise)))
+    weighed = docs.where(filled).select(log_weights(parts, text).alias("log_weight"), uniform.alias("noise"))
+    keys = saved(weighed, "importance-weights").withColumn("key", key(F.col("noise")))
     if k is None:
         k = keys.where(F.col("log_weight") >= model.cut).count()
     last = budget_cut(keys, F.col("key"), F.lit(1), k)
-    kept = F.lit(False) if last is None else F.coalesce(F.col("__key") <= F.lit(last), F.lit(False))
-    return ranked.withColumn("kept", kept).drop("__key")
+    kept = F.lit(False) if last is None else F.when(filled, key(uniform) <= F.lit(last)).otherwise(F.lit(False))
+    return docs.withColumn("log_weight", log_weights(parts, text)).withColumn("kept", kept)
