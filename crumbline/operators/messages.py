@@ -99,3 +99,26 @@ def client_retention(messages: DataFrame) -> DataFrame:
     return counts.select(
         F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
         "months_later", n_clients.alias("n_clients"), "n_active", (F.col("n_active") / n_clients).alias("share"))
+
+
+def _joined(rows: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Sessions made of the visits ``session_start, session_end, n_messages, n_baskets`` of each of ``keys``
+    that follow each other within ``gap``."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    late = F.col("session_start") > F.lag("session_end").over(order) + F.expr(f"INTERVAL {gap}")
+    numbered = rows.withColumn("begins", F.coalesce(late, F.lit(False)).cast("int")).withColumn("session", F.sum("begins").over(order))
+    return numbered.groupBy(*keys, "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_messages").alias("n_messages"), F.sum("n_baskets").alias("n_baskets")).drop("session")
+
+
+def client_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each client's messages as sessions that end after more than ``gap`` without one.
+
+    Messages are joined within each day first. What is left of a client with very many messages is a
+    few sessions a day, which are then joined across midnight."""
+    basket = F.coalesce(M.string_member(F.col("body"), "type") == "basket", F.lit(False)).cast("long")
+    sent = unique_ok(messages, "clientid", basket.alias("n_baskets")).where("clientid IS NOT NULL")
+    visits = sent.select("clientid", F.to_date("publish_time").alias("day"), F.col("publish_time").alias("session_start"),
+                         F.col("publish_time").alias("session_end"), F.lit(1).cast("long").alias("n_messages"), "n_baskets")
+    return _joined(_joined(visits, ["clientid", "day"], gap).drop("day"), ["clientid"], gap)

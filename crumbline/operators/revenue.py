@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.operators.asof import as_of_join
@@ -44,3 +44,19 @@ def daily_revenue_usd(item_revenue: DataFrame, quotes: DataFrame) -> DataFrame:
     day_end = F.timestamp_micros(F.unix_micros(F.date_add("sale_date", 1).cast("timestamp")) - 1)
     known = as_of_join(days, dollar_rates(quotes), day_end, F.col("rate_time"), ["rate_time", "rate"])
     return known.withColumn("revenue_usd", F.col("revenue_eur").cast("double") * F.col("rate"))
+
+
+def price_history(priced: DataFrame) -> DataFrame:
+    """Per item, the periods in which its usual price stayed the same; the last one has no end.
+
+    The usual price of a date is the most frequent one, the higher one of two, as discounts lower it.
+    Lines are counted before anything is put in order: an item has a row per date from then on."""
+    counts = priced.where("unit_price IS NOT NULL").groupBy("item", "sale_date", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("item", "sale_date").agg(F.max(F.struct("n", "unit_price"))["unit_price"].alias("unit_price"))
+    dates = Window.partitionBy("item").orderBy("sale_date")
+    changed = F.coalesce(F.col("unit_price") != F.lag("unit_price").over(dates), F.lit(False)).cast("int")
+    numbered = usual.withColumn("changed", changed).withColumn("period", F.sum("changed").over(dates))
+    periods = numbered.groupBy("item", "period").agg(
+        F.min("sale_date").alias("valid_from"), F.first("unit_price").alias("unit_price"), F.count(F.lit(1)).alias("n_dates"))
+    following = F.lead("valid_from").over(Window.partitionBy("item").orderBy("valid_from"))
+    return periods.select("item", "valid_from", F.date_sub(following, 1).alias("valid_to"), "unit_price", "n_dates")

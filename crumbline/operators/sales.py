@@ -234,3 +234,23 @@ def receipt_time_span(sales: DataFrame) -> DataFrame:
         F.min(moment).alias("first_time"), F.max(moment).alias("last_time"),
         F.size(F.collect_set("sale_date")).cast("bigint").alias("n_dates"))
     return spans.withColumn("dates_differ", F.col("n_dates") > 1)
+
+
+def peak_open(spans: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Per UTC date, the most receipts open at one moment and the first such moment. ``spans`` has a row per
+    receipt with ``first_time`` and ``last_time``, both included; longer ones than ``max_hours`` are left out.
+
+    Openings and closings are counted by moment before they are put in order: a date has a row per
+    second at most, however many receipts it has."""
+    short = spans.where(F.col("last_time") <= F.col("first_time") + F.make_interval(hours=F.lit(max_hours)))
+    days = F.sequence(F.to_date("first_time"), F.to_date("last_time"))
+    open_on = short.select("first_time", "last_time", F.explode(days).alias("day"))
+    opened = F.struct(F.greatest("first_time", F.col("day").cast("timestamp")).alias("moment"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = F.struct(F.col("last_time").alias("moment"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    ends = F.when(F.to_date("last_time") == F.col("day"), F.array(opened, closed)).otherwise(F.array(opened))
+    moments = open_on.select("day", F.inline(ends)).groupBy("day", "moment").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    until = Window.partitionBy("day").orderBy("moment")
+    # A receipt is still open at the moment it closes.
+    n_open = F.sum("opened").over(until) - F.sum("closed").over(until) + F.col("closed")
+    counted = moments.withColumn("n_open", n_open)
+    return counted.groupBy("day").agg(F.max("n_open").alias("max_open"), F.min_by("moment", F.struct(-F.col("n_open"), "moment")).alias("peak_time"))

@@ -68,3 +68,12 @@ def key_words(by_file: DataFrame, n_all: int, k: int = 10) -> DataFrame:
     order = Window.partitionBy("path").orderBy(F.col("score").desc(), "word")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("path", "rank", "word", "n", "n_files", "score")
+
+
+def word_index(lines: DataFrame, text: str = "line") -> DataFrame:
+    """For every word in lower case and every file that holds it: its occurrences and the lines it is on."""
+    found = words(lines, text, keep=("path", "line_no")).withColumn("word", F.lower("word"))
+    # Copies of a word within a line are summed first, so that a file's list has each line once.
+    per_line = found.groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "path").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))

@@ -51,3 +51,8 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the clients first seen in a month, how many are active in each later month."""
     return MO.client_retention(message_log(spark, data_dir))
+
+
+def client_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """The visits to the app: each client's messages without a longer silence than ``gap``."""
+    return MO.client_sessions(message_log(spark, data_dir), gap)

@@ -63,3 +63,17 @@ SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later
        count(*) AS n_active,
        count(*) / first_value(count(*)) OVER (PARTITION BY cohort ORDER BY datediff('month', cohort, month)) AS share
 FROM cohorts GROUP BY cohort, datediff('month', cohort, month)"""
+
+
+
+CLIENT_SESSIONS_SQL = DECODED + """
+, sent AS (
+  SELECT clientid, publish_time, json_type(data, '$.type') = 'VARCHAR' AND json_extract_string(data, '$.type') = 'basket' AS basket,
+         publish_time - lag(publish_time) OVER (PARTITION BY clientid ORDER BY publish_time) > INTERVAL 30 MINUTE AS late
+  FROM uniq WHERE clientid IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE late) OVER (PARTITION BY clientid ORDER BY publish_time) AS session FROM sent
+)
+SELECT clientid, min(publish_time) AS session_start, max(publish_time) AS session_end, count(*) AS n_messages,
+       count(*) FILTER (WHERE basket) AS n_baskets
+FROM numbered GROUP BY clientid, session"""

@@ -81,3 +81,15 @@ WITH days AS (
 SELECT day, last_usd, last_eur, lag(day) OVER (ORDER BY day) AS prev_day,
        last_usd - lag(last_usd) OVER (ORDER BY day) AS usd_change, last_eur - lag(last_eur) OVER (ORDER BY day) AS eur_change
 FROM days"""
+
+
+QUOTE_OUTLIERS_SQL = QUOTE_LINES + """
+, quotes AS (
+  SELECT source_file, line_no, CAST(f[1] AS DECIMAL(38,9)) AS btc, CAST(f[2] AS DECIMAL(38,9)) AS usd, CAST(f[3] AS DECIMAL(38,9)) AS eur
+  FROM outcomes WHERE outcome = 'ok'
+), rates AS (
+  SELECT *, CASE WHEN btc > 0 AND usd > 0 AND eur > 0 THEN CAST(usd AS DOUBLE) / CAST(eur AS DOUBLE) END AS rate FROM quotes
+), months AS (
+  SELECT *, median(rate) OVER (PARTITION BY regexp_extract(source_file, '^quotes/([0-9]{4}/[0-9]{2})/', 1)) AS month_rate FROM rates
+)
+SELECT * FROM months WHERE rate IS NULL OR rate > month_rate * 1.2 OR rate < month_rate / 1.2"""

@@ -386,6 +386,17 @@ def receipt_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.receipt_time_span(sales_rows(basket_lines(spark, data_dir).unionByName(tabs)))
 
 
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's price list over time."""
+    priced = revenue.priced_lines(sales(spark, data_dir), read_table(spark, data_dir, "line_amounts"))
+    return revenue.price_history(priced)
+
+
+def peak_open_tabs(spark: SparkSession, data_dir: str, max_hours: int = 24) -> DataFrame:
+    """Per date, the most tabs open at the same time and when that was first reached."""
+    return S.peak_open(S.receipt_time_span(sales_rows(read_table(spark, data_dir, "tab_lines"))), max_hours)
+
+
 # ---------------------------------------------------------------- the sales entry point
 
 @dataclass

@@ -235,3 +235,33 @@ FROM (SELECT *, CASE WHEN regexp_full_match(sale_time, '([01]?[0-9]|2[0-3]):[0-5
                      THEN sale_date + CAST(sale_time || CASE WHEN len(sale_time) < 6 THEN ':00' ELSE '' END AS INTERVAL) END AS moment
       FROM sales)
 GROUP BY txn_id"""
+
+
+ITEM_PRICE_HISTORY_SQL = SALES + """
+, counts AS (
+  SELECT item, sale_date, unit_price, count(*) AS n
+  FROM sales JOIN (SELECT DISTINCT * FROM line_amounts) USING (source_file, line_no)
+  WHERE unit_price IS NOT NULL GROUP BY ALL
+), usual AS (
+  SELECT DISTINCT ON (item, sale_date) item, sale_date, unit_price FROM counts ORDER BY item, sale_date, n DESC, unit_price DESC
+), marked AS (
+  SELECT *, unit_price <> lag(unit_price) OVER (PARTITION BY item ORDER BY sale_date) AS changed FROM usual
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY item ORDER BY sale_date) AS period FROM marked
+)
+SELECT item, min(sale_date) AS valid_from, lead(min(sale_date)) OVER (PARTITION BY item ORDER BY min(sale_date)) - 1 AS valid_to,
+       any_value(unit_price) AS unit_price, count(*) AS n_dates
+FROM numbered GROUP BY item, period"""
+
+
+PEAK_OPEN_TABS_SQL = "WITH spans AS (" + RECEIPT_TIME_SPAN_SQL.replace("(FROM basket_lines UNION ALL FROM tab_lines)", "tab_lines") + """
+), tabs AS (
+  SELECT first_time, last_time FROM spans WHERE last_time <= first_time + INTERVAL 24 HOUR
+), moments AS (
+  SELECT DISTINCT CAST(first_time AS TIMESTAMP) AS moment FROM tabs
+  UNION SELECT DISTINCT CAST(CAST(last_time AS DATE) AS TIMESTAMP) FROM tabs WHERE CAST(first_time AS DATE) < CAST(last_time AS DATE)
+), counts AS (
+  SELECT moment, count(*) AS n_open FROM moments JOIN tabs ON moment BETWEEN first_time AND last_time GROUP BY moment
+)
+SELECT CAST(moment AS DATE) AS day, max(n_open) AS max_open, arg_max(moment, (n_open, -epoch_us(moment))) AS peak_time
+FROM counts GROUP BY day"""

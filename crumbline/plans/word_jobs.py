@@ -71,3 +71,21 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return WO.approx_distinct_words(corpus_lines(spark, data_dir))
+
+
+def build_word_index(lines: DataFrame, path: str) -> str:
+    """Write the search index of text lines as a table at ``path``, in order of words: each file of the
+    table holds a range of them, and a search skips all others."""
+    order = ["word", "path"]
+    WO.word_index(lines).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    return path
+
+
+def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The files and lines that hold ``word``, whatever its case, from the index at ``path``."""
+    return spark.read.parquet(path).where(F.col("word") == F.lower(F.lit(word)))
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index of all text files, as written."""
+    return spark.read.parquet(build_word_index(corpus_lines(spark, data_dir), f"{run_dir(spark, 'word_index')}/table"))

@@ -30,3 +30,9 @@ FILE_KEY_WORDS_SQL = WORDS + """
 )
 SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, n_files, score
 FROM scored QUALIFY rank <= 10"""
+
+
+WORD_INDEX_SQL = WORDS + """
+-- DuckDB turns a dotted capital I into a plain i; by Unicode's rules the dot stays.
+SELECT lower(replace(word, 'İ', 'i̇')) AS word, path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM words GROUP BY ALL"""
