@@ -117,25 +117,32 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, weights: DataFrame | tuple[float, ...] = (1.0,), seed: int = 0, **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it takes it, with their columns.
+    """The rows of ``docs`` that the mix takes, each as often as it takes it, with their columns, in order of
+    finish time: sources take turns, and a document returns a whole round of its queue later.
 
     Takes the options of :func:`plan_mix`. A queue is served from its start, so what the mix
     takes of a source ends at one place per round. Documents are held against these few places
-    and need not be joined with the plan.
+    and need not be joined with the plan. Places are spread evenly, so they also tell how much of the
+    queue was served before.
     """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     source_col, repeats = options.get("source_col", "source"), options.get("repeats", 1)
     plan = plan_mix(docs, weights, seed=seed, **options)
     ends = plan.groupBy("source").agg(
-        *[F.max(F.when(F.col("copies") > k, F.struct("place", "doc_id"))).alias(f"end{k}") for k in range(repeats)]
+        (F.max("source_size") / F.max("target")).alias("__round"),
+        *[F.max(F.when(F.col("copies") > k, F.struct("place", "doc_id"))).alias(f"end{k}") for k in range(repeats)],
     )
-    ends = saved(ends.select(F.col("source").alias("__source"), F.array(*[f"end{k}" for k in range(repeats)]).alias("__ends")), "mix-ends")
+    ends = saved(ends.select(F.col("source").alias("__source"), "__round", F.array(*[f"end{k}" for k in range(repeats)]).alias("__ends")), "mix-ends")
     at = F.struct(F.xxhash64(F.lit(seed), F.col(id_col), F.col("__size")).alias("place"), F.col(id_col).alias("doc_id"))
     copies = F.when(F.col("__size") > 0, F.size(F.filter("__ends", lambda end: at <= end))).otherwise(0)
+    served = F.col("__copy") + at["place"] / F.lit(2.0**64) + 0.5
     return (
         docs.withColumn("__size", document_words(text_col))
         .join(ends, F.col(source_col).eqNullSafe(F.col("__source")))
         .withColumn("__copies", copies)
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies"))))
+        .withColumn("__copy", F.explode(F.slice(F.array(*map(F.lit, range(repeats))), F.lit(1), F.col("__copies"))))
+        .withColumn("__finish", served * F.col("__round"))
+        .repartitionByRange("__finish")
+        .sortWithinPartitions("__finish")
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.llm import collocations, decontamination, importance, language_id, line_dedup, mixing, near_duplicates, passage_dedup, quality_rules, repeated_bytes, sentence_dedup, token_files
@@ -45,10 +45,10 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_summary(docs: DataFrame) -> DataFrame:
-    """Writes ``docs`` as token files; place, length and checksum of every document's ids, as read
+def token_summary(docs: DataFrame, order: tuple[Column, ...] = ()) -> DataFrame:
+    """Writes ``docs`` as token files in ``order``, by default that of ids; place, length and checksum of every document's ids, as read
     back from them."""
-    read = token_files.read_token_files(token_files.write_token_files(docs, tokenizer_path()))
+    read = token_files.read_token_files(token_files.write_token_files(docs, tokenizer_path(), order=order))
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -1,7 +1,7 @@
 """Write documents as token ids into seekable zstandard files, and read them back.
 
-A file holds a range of documents in ascending order of id, each in a zstandard frame of its
-own:
+A file holds a range of documents, by default in ascending order of id, each in a zstandard frame of
+its own:
 
     frame 0 | frame 1 | ... | ids of the documents | seek table
 
@@ -23,7 +23,7 @@ import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.llm.tables import saved
@@ -114,13 +114,14 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", path: str | None = None
+    docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", path: str | None = None,
+    order: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Encode every document and write the files; returns their list: ``file, shard, n_docs,
     n_tokens, width, start``.
 
-    Files hold consecutive ranges of ``id_col`` (``shard`` counts them, ``start`` is the number of
-    ids in all files before), nulls first. Each document ends with ``end_id``. A null text is
+    Files hold consecutive ranges of documents in order of ``id_col``, nulls first, or of ``order`` if it is
+    given (``shard`` counts them, ``start`` is the number of ids in all files before). Each document ends with ``end_id``. A null text is
     empty; rows with the same id stand in order of their texts' hash. Without ``path``, the files
     go below the shared folder. A task that runs again writes a new file, and only files on the
     list count. An empty table gives no files.
@@ -154,11 +155,13 @@ def write_token_files(
             [{"file": name, "shard": context.partitionId(), "n_docs": len(sizes), "n_tokens": sum(sizes) // width, "width": width}]
         )
 
+    places = [place.alias(f"place{k}") for k, place in enumerate(order)]
+    by = [f"place{k}" for k in range(len(order))] + ["id", "version"]
     ordered = (
-        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+        docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *places)
         .withColumn("version", F.xxhash64("text"))
-        .repartitionByRange("id", "version")
-        .sortWithinPartitions("id", "version")
+        .repartitionByRange(*by)
+        .sortWithinPartitions(*by)
         .select("id", "text")
     )
     files = saved(ordered.mapInArrow(write, "file string, shard long, n_docs long, n_tokens long, width long"), "token-file-list")
