@@ -36,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files of all documents; returns what a reader finds in them."""
-    return queries.token_summary(docs)
+    """Token files of all documents in the order in which the table's files hold them, that of the mix;
+    returns what a reader finds in them."""
+    return queries.token_summary(docs, (F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
 STAGES = [
