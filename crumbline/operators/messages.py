@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crumbline.functions import messages as M
 from crumbline.functions.keys import client_key
 from crumbline.operators.approx import distinct_estimate
+from crumbline.operators.tiles import add_scores
 
 
 def decode_report(messages: DataFrame) -> DataFrame:
@@ -122,3 +123,21 @@ def client_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     visits = sent.select("clientid", F.to_date("publish_time").alias("day"), F.col("publish_time").alias("session_start"),
                          F.col("publish_time").alias("session_end"), F.lit(1).cast("long").alias("n_messages"), "n_baskets")
     return _joined(_joined(visits, ["clientid", "day"], gap).drop("day"), ["clientid"], gap)
+
+
+# An order's total: up to 12 digits, and cents.
+_TOTAL_TEXT = r"^[0-9]{1,12}(\.[0-9]{1,2})?\z"
+
+
+def client_value_scores(messages: DataFrame) -> DataFrame:
+    """Per client with an order: the last one, their number and their sum, each with a score from 1 to 5.
+
+    Orders are messages of type basket. One whose total isn't a JSON number in plain notation counts as 0."""
+    is_text = F.schema_of_variant(F.try_variant_get(F.col("body"), "$.total", "variant")) == "STRING"
+    text = M.member_text(F.col("data"), "total")
+    total = F.when(~is_text & text.rlike(_TOTAL_TEXT), text.try_cast("decimal(14,2)")).otherwise(F.lit(0).cast("decimal(14,2)"))
+    is_order = M.string_member(F.col("body"), "type") == "basket"
+    orders = unique_ok(messages, "clientid", F.when(is_order, total).alias("total")).where("clientid IS NOT NULL AND total IS NOT NULL")
+    clients = orders.groupBy("clientid").agg(
+        F.max("publish_time").alias("last_order"), F.count(F.lit(1)).alias("n_orders"), F.sum("total").cast("decimal(38,2)").alias("spent"))
+    return add_scores(clients, {"recency": F.unix_micros("last_order"), "frequency": F.col("n_orders"), "money": F.col("spent")})

@@ -56,3 +56,8 @@ def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
     """The visits to the app: each client's messages without a longer silence than ``gap``."""
     return MO.client_sessions(message_log(spark, data_dir), gap)
+
+
+def client_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients in fifths by how recently, how often and for how much they ordered, to choose whom to write to."""
+    return MO.client_value_scores(message_log(spark, data_dir))

@@ -77,3 +77,21 @@ CLIENT_SESSIONS_SQL = DECODED + """
 SELECT clientid, min(publish_time) AS session_start, max(publish_time) AS session_end, count(*) AS n_messages,
        count(*) FILTER (WHERE basket) AS n_baskets
 FROM numbered GROUP BY clientid, session"""
+
+
+CLIENT_VALUE_SCORES_SQL = DECODED + """
+, orders AS (
+  SELECT clientid, publish_time,
+         CASE WHEN json_type(data, '$.total') IN ('DOUBLE', 'UBIGINT')
+                   AND regexp_full_match(json_extract_string(data, '$.total'), '[0-9]{1,12}([.][0-9]{1,2})?')
+              THEN CAST(json_extract_string(data, '$.total') AS DECIMAL(14, 2)) ELSE 0 END AS total
+  FROM uniq
+  WHERE clientid IS NOT NULL AND json_type(data, '$.type') = 'VARCHAR' AND json_extract_string(data, '$.type') = 'basket'
+), clients AS (
+  SELECT clientid, max(publish_time) AS last_order, count(*) AS n_orders, CAST(sum(total) AS DECIMAL(38, 2)) AS spent
+  FROM orders GROUP BY clientid
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS money
+FROM clients"""

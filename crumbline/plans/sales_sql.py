@@ -218,6 +218,10 @@ REVENUE = SALES + """
 
 ITEM_REVENUE_DAILY_SQL = REVENUE + "SELECT * FROM revenue"
 
+PRICED_SALES_SQL = SALES + """
+SELECT source_file, line_no, sale_date, txn_id, item, quantity, unit_price
+FROM sales JOIN (SELECT DISTINCT * FROM line_amounts) USING (source_file, line_no)"""
+
 DAILY_REVENUE_USD_SQL = REVENUE + """
 , days AS (SELECT sale_date, CAST(sum(revenue) AS DECIMAL(38, 2)) AS revenue_eur FROM revenue GROUP BY sale_date)
 , rates AS (
