@@ -5,7 +5,10 @@ suffixes of all texts are sorted by a multikey three-way quicksort: suffixes are
 whose next word is below, equal to and above a pivot. The size of an equal part is the count of the
 words it shares, and a part that is smaller than the least count is given up at once.
 
-Suffixes are first routed by language and their two leading words, so that a task sorts all those
+A phrase is at most as frequent as the pairs of words in it. Pairs are therefore counted first, in
+buckets by their hash, and a suffix ends before the first pair whose bucket is too small.
+
+Suffixes are then routed by language and their two leading words, so that a task sorts all those
 that begin alike. Leading words that would fill a task alone are found in a sample. Their suffixes
 are counted before they are routed, phrase by phrase, so that copies of one phrase don't meet in
 large numbers anywhere.
@@ -30,6 +33,8 @@ ROUTE_SUFFIXES = 1 << 19
 BATCH_WORDS = 1 << 18
 # One in SAMPLED suffixes tells which leading words are too frequent for one task.
 SAMPLED = 64
+# Pairs of words share 2 ** PAIR_BITS counters, sent in parts of PART. A shared counter is never too low.
+PAIR_BITS, PART = 23, 1 << 16
 
 _GAP = np.isin(np.arange(256), [ord(c) for c in " \t.,;:!?\n\v\f\r"])
 _MARK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -51,6 +56,16 @@ class _Words:
             out[k + 1, inside] = self.ids[inside + k]
         return out
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all words with a next one in their piece, and a hash of language and both words."""
+        at = np.flatnonzero(self.left > 1)
+        return at, _hash_words(_name_hashes(self.names), np.stack([self.langs[at], self.ids[at], self.ids[at + 1]]))
+
+    def end_at(self, last: np.ndarray) -> None:
+        """Let pieces end at the words that ``last`` marks."""
+        ends = np.flatnonzero(last)
+        self.left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(last)) + 1
+
 
 def _slice_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Hash, words left in the piece and row of every word; distinct hashes and their words."""
@@ -116,16 +131,51 @@ def _hash_words(hashes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, and the leading words of sampled suffixes by their hash."""
-    for words in _batches(batches):
-        pairs, n = np.unique(words.langs.astype(np.int64) << 32 | words.ids, return_counts=True)
-        named = lambda ids: words.names.take(pa.array(ids))
-        yield pa.record_batch([named(pairs >> 32), named(pairs & 0xFFFFFFFF), pa.array(np.zeros(len(n), np.int64)), pa.array(n)], names=["lang", "word", "pair", "n"])
-        some = words.suffixes()[:3, ::SAMPLED]
-        pairs, n = np.unique(_hash_words(_name_hashes(words.names), some[:, some[2] >= 0]).view(np.int64), return_counts=True)
-        none = pa.nulls(len(n), pa.string())
-        yield pa.record_batch([none, none, pa.array(pairs), pa.array(n)], names=["lang", "word", "pair", "n"])
+def _counter(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+
+def _count_leading(enough: int):
+    """How often each word occurs, the leading words of sampled suffixes by their hash, and the counters
+    of pairs, up to ``enough`` each."""
+    names = ["lang", "word", "pair", "n", "counters"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << PAIR_BITS, np.uint32)
+        for words in _batches(batches):
+            ids, n = np.unique(words.langs.astype(np.int64) << 32 | words.ids, return_counts=True)
+            named = lambda ids: words.names.take(pa.array(ids))
+            yield pa.record_batch([named(ids >> 32), named(ids & 0xFFFFFFFF), pa.array(np.zeros(len(n), np.int64)), pa.array(n), pa.nulls(len(n), pa.binary())], names=names)
+            at, pairs = words.pairs()
+            np.add.at(counters, _counter(pairs), 1)
+            some, n = np.unique(pairs[at % SAMPLED == 0].view(np.int64), return_counts=True)
+            none = pa.nulls(len(n), pa.string())
+            yield pa.record_batch([none, none, pa.array(some), pa.array(n), pa.nulls(len(n), pa.binary())], names=names)
+        small = np.minimum(counters, enough).astype(np.min_scalar_type(enough)).reshape(-1, PART)
+        for k in np.flatnonzero(small.any(axis=1)).tolist():
+            none = pa.nulls(1, pa.string())
+            yield pa.record_batch([none, none, pa.array([k]), pa.array([0]), pa.array([small[k].tobytes()], pa.binary())], names=names)
+
+    return count
+
+
+def _large_counters(counted: DataFrame, enough: int) -> np.ndarray:
+    """A bit per counter: whether its sum over all tasks is ``enough``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counters in zip(*(column.to_pylist() for column in batch.columns)):
+                mine = total.setdefault(k, np.zeros(PART, np.int64))
+                mine += np.frombuffer(counters, np.min_scalar_type(enough))
+        for k, mine in total.items():
+            yield pa.record_batch([pa.array([k]), pa.array([np.packbits(mine >= enough).tobytes()], pa.binary())], names=["k", "bits"])
+
+    parts = counted.where("counters IS NOT NULL").select("pair", "counters").repartition("pair").mapInArrow(add, "k long, bits binary")
+    out = np.zeros((1 << PAIR_BITS) // 8, np.uint8).reshape(-1, PART // 8)
+    for k, bits in parts.collect():
+        out[k] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
 
 
 def _collapse(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +188,17 @@ def _collapse(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns[:, at], np.diff(np.append(at, columns.shape[1]))
 
 
-def _route(routes: int, frequent: np.ndarray):
+def _route(routes: int, frequent: np.ndarray, large):
     """Rows ``route, names, suffixes``: what a batch holds for a route, packed. A suffix has its words,
-    its count and the length from which on its beginnings count."""
+    its count and the length from which on its beginnings count. ``large`` is the broadcast result of
+    :func:`_large_counters`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _batches(batches):
+            at, pairs = words.pairs()
+            last, counter = np.ones(len(words.ids), bool), _counter(pairs)
+            last[at] = large.value[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8) & 1 == 0
+            words.end_at(last)
             hashes = _name_hashes(words.names)
             columns = words.suffixes()
             columns = columns[:, columns[2] >= 0]
@@ -234,14 +289,15 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
     lang, text = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")), F.col(f"`{text_col}`")
     # The names of a route are joined by newlines, which no word holds.
     rows = docs.select(F.translate(lang, "\n", " ").alias("lang"), text.alias("text"))
-    counted = rows.mapInArrow(_count_leading, "lang string, word string, pair long, n long")
-    leading = saved(counted.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n")), "leading-words")
+    counted = saved(rows.mapInArrow(_count_leading(min_count), "lang string, word string, pair long, n long, counters binary"), "word-counts")
+    large = docs.sparkSession.sparkContext.broadcast(_large_counters(counted, min_count))
+    leading = saved(counted.where("counters IS NULL").groupBy("lang", "word", "pair").agg(F.sum("n").alias("n")), "leading-words")
     totals = leading.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     routes = (leading.where("word IS NOT NULL").agg(F.sum("n")).first()[0] or 0) // ROUTE_SUFFIXES + 1
     # At most eight pairs per route can be that frequent.
     frequent = leading.where(F.col("word").isNull() & (F.col("n") * SAMPLED > ROUTE_SUFFIXES // 8)).select("pair").collect()
     hot = np.array([r["pair"] for r in frequent], np.int64).view(np.uint64)
-    packed = rows.mapInArrow(_route(routes, hot), "route long, names string, suffixes binary")
+    packed = rows.mapInArrow(_route(routes, hot, large), "route long, names string, suffixes binary")
     phrases = packed.groupBy("route").applyInArrow(_sort(min_count), "lang string, phrase string, a long")
     words = leading.where(F.col("word").isNotNull() & (F.col("n") >= min_count)).select("lang", F.col("word").alias("phrase"), F.col("n").alias("a"))
     return saved(phrases.union(words), "frequent-phrases"), totals
