@@ -34,6 +34,8 @@ def host(url: Column) -> Column:
 
 # Two pages that agree may be copies; a third one makes a line a part of the site.
 FEWEST_PAGES = 3
+# The pages of a site are dealt to so many tasks; each gets the site's boilerplate.
+SHARES = 16
 
 
 def boilerplate(lines: DataFrame, ratio: float, min_pages: int) -> DataFrame:
@@ -66,16 +68,19 @@ def drop_site_lines(
     page has none. Repeated rows count as pages of their own. Columns of ``pages`` named like a
     result column are replaced.
     """
-    read = pages.withColumn("host", host(F.col(f"`{url_col}`"))).withColumn("lines", html_lines(F.col(f"`{html_col}`")))
+    url, html = F.col(f"`{url_col}`"), F.col(f"`{html_col}`")
+    share = F.pmod(F.xxhash64(url, html), F.lit(SHARES)).cast("int")
+    read = pages.withColumns({"host": host(url), "lines": html_lines(html), "__share": share})
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
     frequent = boilerplate(read.where("host is not null").select("host", hashes.alias("hashes")), ratio, min_pages)
+    frequent = frequent.withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("dropped", F.xxhash64(line)), F.lit(False)))
     return (
         read.drop(html_col, "dropped", "text")
-        .join(frequent, "host", "left")
+        .join(frequent, ["host", "__share"], "left")
         .withColumn("kept_lines", kept)
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dropped", (F.size("lines") - F.size("kept_lines")).cast("long"))
         .withColumn("text", F.array_join("kept_lines", "\n"))
-        .drop("lines", "dropped", "kept_lines")
+        .drop("lines", "dropped", "kept_lines", "__share")
     )
