@@ -36,6 +36,8 @@ SLACK, LESS_SLACK = 0.12, 0.07
 BLOCK_TEXTS = 2048
 # How many others a text is compared with in the first round; each further round takes GROWTH times as many.
 CLOSEST, GROWTH = 4, 8
+# What a node does in a block: look for others, be found by all that seek, or only by higher nodes.
+SEEKS, WAITS, HELD = 0, 1, 2
 
 # Words in more than this share of the documents weigh less; all others weigh the same.
 COMMON_SHARE = 0.01
@@ -206,23 +208,29 @@ def _sample_rows(samples: pa.Array) -> np.ndarray:
 
 
 def _closest_pairs(low: float, skip: int, most: int):
-    """Reads rows ``block, seeks, node, root, samples`` in order of block. Yields pairs of a node that
-    seeks and one of its block that doesn't, if their roots differ and they share ``low`` of the samples
+    """Reads rows ``block, role, node, root, samples, bands, turn`` in order of block. Yields pairs of a node
+    that seeks and one that its block holds, if their roots differ and they share ``low`` of the samples
     or more: the best ``most`` of each seeking node, without its first ``skip``. ``cut`` says that a node
-    has more."""
+    has more.
+
+    Near copies share many bands, and two nodes may seek each other. A pair counts only in the first band that
+    both are in (``turn`` is the block's), and there for the higher node if both seek."""
 
     def search(rows: pa.Table) -> pa.RecordBatch:
-        block, seeks, node, root = (rows.column(k).to_numpy() for k in range(4))
-        samples = _sample_rows(rows.column(4))
+        block, role, node, root = (rows.column(k).to_numpy() for k in range(4))
+        samples, turn = _sample_rows(rows.column(4)), rows.column(6).to_numpy()
+        bands = rows.column(5).combine_chunks().flatten().to_numpy().reshape(len(rows), BANDS)
         edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
         left, right, cut = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for begin, end in zip(edges, edges[1:]):
-            mine = seeks[begin:end]
+            mine = role[begin:end] == SEEKS
             there = begin + np.flatnonzero(~mine)
-            others, roots = samples[there], root[there]
+            others, roots, earlier = samples[there], root[there], bands[there, : turn[begin]]
+            waits = role[there] == WAITS
             for at in (begin + np.flatnonzero(mine)).tolist():
                 common = np.count_nonzero(others == samples[at], axis=1)
-                likely = np.flatnonzero((common >= low * samples.shape[1]) & (roots != root[at]))
+                likely = np.flatnonzero((common >= low * samples.shape[1]) & (roots != root[at]) & (waits | (node[there] < node[at])))
+                likely = likely[~(earlier[likely] == bands[at, : turn[begin]]).any(axis=1)]
                 if len(likely) > skip:
                     best = likely[np.argsort(-common[likely], kind="stable")[skip:most]]
                     left.append(np.full(len(best), node[at]))
@@ -249,12 +257,13 @@ def _closest_pairs(low: float, skip: int, most: int):
 
 
 def _blocks(bands: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows ``block, seeks, node, root, samples`` in which all nodes of a band meet that have different
-    roots. ``bands`` has ``band, node``, ``nodes`` their samples, ``roots`` the nodes that aren't roots
-    themselves.
+    """Rows ``block, role, node, root, samples, bands, turn`` in which all nodes of a band meet that have
+    different roots. ``bands`` has ``band, turn, node``, ``nodes`` their samples and bands, ``roots`` the nodes
+    that aren't roots themselves.
 
-    Nodes of a band's most frequent root don't seek: the others find them. Both sides are cut into
-    blocks of about BLOCK_TEXTS, and each pair of blocks is a block of its own.
+    Nodes of a band's most frequent root only wait: the others find them. The others are held too, to be found
+    by each other. Both sides are cut into blocks of about BLOCK_TEXTS, and each pair of blocks is a block of
+    its own.
     """
     placed = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
@@ -263,15 +272,15 @@ def _blocks(bands: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = sizes.select("band", F.col("main.root").alias("main"), blocks(F.col("n")).alias("held"), blocks(F.col("n") - F.col("main.n")).alias("seeking"))
     place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     spread = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
-    entry = lambda seeks, i, j: F.struct(F.lit(seeks).alias("seeks"), F.xxhash64("band", i, j).alias("block"))
-    held = F.transform(spread("seeking"), lambda j: entry(False, place("held"), j))
-    seeking = F.transform(spread("held"), lambda i: entry(True, i, place("seeking")))
-    sides = F.when(F.col("root") == F.col("main"), held).otherwise(F.concat(held, seeking))
+    entry = lambda role, i, j: F.struct(F.lit(role).alias("role"), F.xxhash64("band", i, j).alias("block"))
+    held = lambda role: F.transform(spread("seeking"), lambda j: entry(role, place("held"), j))
+    seeking = F.transform(spread("held"), lambda i: entry(SEEKS, i, place("seeking")))
+    sides = F.when(F.col("root") == F.col("main"), held(WAITS)).otherwise(F.concat(held(HELD), seeking))
     return (
         placed.join(sizes, "band")
-        .select("node", "root", F.explode(sides).alias("at"))
+        .select("node", "root", "turn", F.explode(sides).alias("at"))
         .join(nodes, "node")
-        .select("at.block", "at.seeks", "node", "root", "samples")
+        .select("at.block", "at.role", "node", "root", "samples", "bands", "turn")
         .repartition("block")
         .sortWithinPartitions("block", "node")
     )
@@ -291,7 +300,7 @@ def _linked_roots(rows: DataFrame, nodes: DataFrame, rarity, threshold: float) -
     """``node, root`` for every node that links tie to a lower one. ``nodes`` has ``node, sketch``,
     ``rows`` the texts."""
     hashes = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, sketch.bands[i]))")
-    banded = nodes.select("node", F.explode(hashes).alias("band"))
+    banded = nodes.select("node", F.posexplode(hashes).alias("turn", "band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     bands = saved(banded.join(shared.drop("n"), "band"), "text-bands")
 
@@ -309,11 +318,11 @@ def _linked_roots(rows: DataFrame, nodes: DataFrame, rarity, threshold: float) -
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     unsettled = placed.join(mixed, "band", "left_semi").select(F.col("node").alias("doc_id")).distinct().hint("merge")
     sampled = texts.join(unsettled, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), more_samples(rarity, F.col("text")).alias("samples"))
-    sampled = saved(sampled, "more-text-samples")
+    sampled = saved(sampled.join(nodes.select("node", "sketch.bands"), "node"), "more-text-samples")
 
     skip, most, cut = 0, CLOSEST, True
     while cut:
-        found = _blocks(bands.select("band", "node"), sampled, roots).mapInArrow(_closest_pairs(threshold - LESS_SLACK, skip, most), "a long, b long, cut boolean")
+        found = _blocks(bands.select("band", "turn", "node"), sampled, roots).mapInArrow(_closest_pairs(threshold - LESS_SLACK, skip, most), "a long, b long, cut boolean")
         pairs = saved(found.groupBy("a", "b").agg(F.max("cut").alias("cut")), "text-pairs")
         cut = bool(pairs.agg(F.max("cut")).first()[0])
         fresh = saved(pairs.select("a", "b").join(tested, ["a", "b"], "left_anti"), "text-pairs")
