@@ -104,8 +104,8 @@ def saved_chats(events: DataFrame, learn_role: str = "assistant") -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """``conv_id, turns (role, text), learned``: the messages as they were, and the texts under
-    the loss mask, from the rendered text alone."""
+    """``conv_id, turns (role, text), learned, formatted_chars``: the messages as they were, the texts under
+    the loss mask and the rendered text's length, from the rendered text alone."""
     body = lambda piece: F.substring_index(piece, "\n", 1)
     cut = formatted.withColumn("pieces", F.split("text", r"(?=<\|im_start\|>)"))
     turn = lambda p: F.struct(
@@ -113,14 +113,14 @@ def read_back(formatted: DataFrame) -> DataFrame:
         unescape_text(F.substr(p, F.length(body(p)) + 2, F.length(p) - F.length(body(p)) - len("\n" + END + "\n"))).alias("text"),
     )
     learned = lambda s: unescape_text(F.substr(F.get("pieces", s["turn"]), s["start"] + 1, s["length"]))
-    return cut.select("conv_id", F.transform("pieces", turn).alias("turns"), F.transform("loss", learned).alias("learned"))
+    return cut.select("conv_id", F.transform("pieces", turn).alias("turns"), F.transform("loss", learned).alias("learned"), F.length("text").cast("long").alias("formatted_chars"))
 
 
 def digests(formatted: DataFrame) -> DataFrame:
     """Lengths and SHA-256 digests of what :func:`read_back` finds, to compare with the source."""
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     back = read_back(formatted).withColumn("learned", F.array_join("learned", ""))
-    return back.join(formatted.select("conv_id", F.length("text").cast("long").alias("formatted_chars")), "conv_id").select(
+    return back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(spoken, 256).alias("turns_sha256"),

@@ -78,6 +78,15 @@ def test_chat_events_fold_and_read_back(spark):
     assert [tuple(t) for t in got[2].turns] == [("odd\nrole%", "")] and got[2].learned == []
 
 
+def test_chats_without_an_id_have_digests(spark):
+    # Made up: events whose conversation is unknown are one conversation.
+    events = spark.createDataFrame([(None, 1, 1, None, "user", "Hi"), (3, 1, 1, None, "user", "Hi")], "conv_id long, seq long, message long, kind string, role string, text string")
+    first, second = chat.digests(chat.format_chats(events)).orderBy("conv_id").collect()
+    assert (first.conv_id, second.conv_id) == (None, 3) and first[1:] == second[1:]
+    assert first.formatted_chars == len("<|im_start|>user\nHi<|im_end|>\n")
+    assert chat.digests(chat.format_chats(events.limit(0))).count() == 0
+
+
 def test_benchmark_items_are_found(spark, docs, no_docs):
     item = "What has keys but opens no locks at all in the house? A piano of course."
     rows = [(1, "lead in " * 90 + item + "%% and on " * 90), (2, item[:40] + " other words"), (3, None), (4, "")]
