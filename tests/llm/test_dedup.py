@@ -3,10 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crumbline.llm import line_dedup, near_duplicates, passage_dedup, repeated_bytes, sentence_dedup
+from crumbline.llm.hashing import text_slices
 
 L = repeated_bytes.LENGTH
 
@@ -68,6 +70,48 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.duplicate_classes(no_docs).count() == 0
 
 
+def brute_classes(texts):
+    """The lowest index of the texts that links of weighted Jaccard similarity 0.8 or more hold together.
+    Words in one hash bucket count as one word where rarity is concerned."""
+    words = [t.split() for t in texts]
+    names = sorted({w for ws in words for w in ws})
+    hashes = [part.span_hashes(*part.words()[:2]) for part in text_slices(pa.array(names))]
+    bucket = dict(zip(names, near_duplicates._word_buckets(np.concatenate(hashes)).tolist(), strict=True))
+    seen = Counter(b for ws in words for b in {bucket[w] for w in ws})
+    weight = {w: max(-np.log(max(seen[b] / len(texts), near_duplicates.COMMON_SHARE)), 0.1) for w, b in bucket.items()}
+    profiles = []
+    for ws in words:
+        profile = Counter()
+        for k in range(len(ws) - 4):
+            profile[tuple(ws[k : k + 5])] += sum(weight[w] for w in ws[k : k + 5]) / 5
+        profiles.append(profile)
+    root = list(range(len(texts)))
+    for i, p in enumerate(profiles):
+        for j, q in enumerate(profiles[:i]):
+            common = (p & q).total()
+            if common >= 0.8 * (p.total() + q.total() - common):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    # Made up: random words, and copies with a few words changed, so that many pairs are just above or below the threshold.
+    rng = random.Random(12)
+    texts = []
+    for group in range(8):
+        base = [f"g{group}w{rng.randrange(400)}" for _ in range(150)]
+        for _ in range(15):
+            copy = list(base)
+            for at in rng.sample(range(150), rng.randint(0, 5)):
+                copy[at] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = [r.class_id for r in near_duplicates.duplicate_classes(docs).orderBy("doc_id").collect()]
+    want = brute_classes(texts)
+    assert 8 < len(set(want)) < len(texts) and got == want
+
+
 def test_near_duplicates_far_apart_in_a_large_band(spark, monkeypatch):
     # All texts look alike by their samples, so that only comparing them tells which ones are.
     same = F.struct(
