@@ -96,7 +96,7 @@ def _receipt_chunks(batches: Iterator[pd.DataFrame], max_receipts: int) -> Itera
             yield part_r - first, part_i, int(part_r[-1] - first + 1)
 
 
-def _incidence(receipt: np.ndarray, idx: np.ndarray, n_receipts: int, width: int, offset: int = 0) -> np.ndarray:
+def _incidence(receipt: np.ndarray, idx: np.ndarray, n_receipts: int, offset: int, width: int) -> np.ndarray:
     """Receipt-by-item 0/1 matrix of the items in [offset, offset + width).
 
     float32 so that the product runs in BLAS; its counts are at most the receipts of a
@@ -109,23 +109,25 @@ def _incidence(receipt: np.ndarray, idx: np.ndarray, n_receipts: int, width: int
 
 def _pair_counts(block: int, chunk: int):
     """Per chunk of receipts, the item-by-item counts one pair of item blocks at a time:
-    the product of two column blocks of the receipt-by-item matrix. Memory stays at two
+    the product of two column blocks of the receipt-by-item matrix. A matrix has columns
+    only for the items of its chunk, so few items make small products. Memory stays at two
     blocks and one block product; only non-zero counts are emitted, and Spark's partial
     aggregation adds them up across chunks."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for receipt, idx, n_r in _receipt_chunks(batches, chunk):
-            present = np.unique(idx // block)
-            for i, bi in enumerate(present):
-                left = _incidence(receipt, idx, n_r, block, int(bi) * block)
-                for bj in present[i:]:
-                    right = left if bj == bi else _incidence(receipt, idx, n_r, block, int(bj) * block)
+            present, column = np.unique(idx, return_inverse=True)
+            starts = range(0, len(present), block)
+            for i in starts:
+                left = _incidence(receipt, column, n_r, i, min(block, len(present) - i))
+                for j in starts[i // block:]:
+                    right = left if j == i else _incidence(receipt, column, n_r, j, min(block, len(present) - j))
                     product = left.T @ right
-                    if bj == bi:
+                    if j == i:
                         product = np.triu(product, 1)
                     a, b = np.nonzero(product)
                     if len(a):
-                        yield pd.DataFrame({"a": (a + bi * block).astype(np.int32),
-                                            "b": (b + bj * block).astype(np.int32),
+                        yield pd.DataFrame({"a": present[a + i].astype(np.int32),
+                                            "b": present[b + j].astype(np.int32),
                                             "n": product[a, b].astype(np.int64)})
     return count
 
@@ -163,8 +165,10 @@ def frequent_item_pairs(sales: DataFrame, min_support: float = 0.005) -> DataFra
 def item_pair_rules(sales: DataFrame, min_support: float = 0.005, min_confidence: float = 0.1) -> DataFrame:
     """Rules x -> y between single items with support, confidence and lift."""
     pairs, counts, n = frequent_pairs(sales, min_support)
-    both = pairs.select(F.col("item_a").alias("x"), F.col("item_b").alias("y"), "n_receipts").unionByName(
-        pairs.select(F.col("item_b").alias("x"), F.col("item_a").alias("y"), "n_receipts"))
+    # Both directions of a pair come from one row, so that pairs are counted once.
+    ways = F.array(F.struct(F.col("item_a").alias("x"), F.col("item_b").alias("y")),
+                   F.struct(F.col("item_b").alias("x"), F.col("item_a").alias("y")))
+    both = pairs.select(F.inline(ways), "n_receipts")
     nx = counts.select(F.col("item").alias("x"), F.col("n_receipts").alias("n_x"))
     ny = counts.select(F.col("item").alias("y"), F.col("n_receipts").alias("n_y"))
     rules = both.join(nx, "x").join(ny, "y")

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from crumbline.operators import approx, baskets
@@ -66,6 +67,18 @@ def test_frequent_pairs_brute_force(spark, monkeypatch, block, chunk):
         assert r.support == pytest.approx(r.n_receipts / n)
 
 
+def test_pair_matrices_hold_only_items_of_their_receipts():
+    rows = pd.DataFrame({"txn_id": [1, 1, 2], "idx": [5, 900_000, 5]})
+    [counts] = baskets._pair_counts(1_000_000, 10)(iter([rows]))
+    assert counts.to_dict("records") == [{"a": 5, "b": 900_000, "n": 1}]
+
+
+def test_pairs_are_counted_once_for_both_directions(spark):
+    rules = baskets.item_pair_rules(make_sales(spark, {1: ["a", "b"], 2: ["a"]}), 0.5, 0.5)
+    plan = rules._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
 def test_item_pair_rules_brute_force(spark):
     receipts = random_receipts(2)
     got = baskets.item_pair_rules(make_sales(spark, receipts), 0.02, 0.3).collect()
