@@ -24,6 +24,8 @@ BLOCK_ITEMS = 2048
 # Receipts per matrix product: bounds the receipt-by-item matrix to 4096 x 2048 float32
 # (32 MiB) and keeps its counts exact in float32.
 CHUNK_RECEIPTS = 4096
+# Receipts per task of the item set search.
+TASK_RECEIPTS = 500_000
 
 
 def transaction_baskets(sales: DataFrame) -> DataFrame:
@@ -184,17 +186,27 @@ def item_pair_rules(sales: DataFrame, min_support: float = 0.005, min_confidence
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every item set contained in at least ``min_support`` of receipts' item sets.
 
-    Mined with Spark's parallel FP-growth over the receipts' distinct item arrays; the
-    threshold is applied again exactly as n_receipts / N >= min_support.
+    Single items are counted directly. Larger sets are mined with Spark's parallel FP-growth over
+    the receipts that hold at least two frequent items, reduced to those items: no other receipt or
+    item can be part of one. The threshold is applied again exactly as n_receipts / N >= min_support.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = receipt_items(sales).groupBy("txn_id").agg(F.collect_list("item").alias("items"))
-    n = baskets.count()
-    if n == 0:
-        return sales.sparkSession.createDataFrame([], "items array<string>, size int, n_receipts bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
+    items = receipt_items(sales).persist()
+    n = items.select(F.count_distinct("txn_id")).first()[0]
+    frequent = item_receipt_counts(items).where(F.col("n_receipts") / F.lit(n) >= F.lit(min_support)).persist()
+    sets = frequent.select(F.array("item").alias("items"), F.col("n_receipts").alias("freq"))
+    # More receipts make more tasks, not larger ones.
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, n // TASK_RECEIPTS + 1)
+    baskets = (items.join(frequent.select("item"), "item", "left_semi").repartition(tasks, "txn_id")
+               .groupBy("txn_id").agg(F.collect_list("item").alias("items"))
+               .where(F.size("items") > 1).select("items").persist())
+    n_baskets = baskets.count()
+    items.unpersist()
+    # FP-growth takes its threshold as a share of the receipts it gets.
+    if n_baskets and n_baskets / n >= min_support:
+        model = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9) * n / n_baskets, minConfidence=1.0).fit(baskets)
+        sets = sets.unionByName(model.freqItemsets.where(F.size("items") > 1))
     return sets.where(F.col("freq") / F.lit(n) >= F.lit(min_support)).select(
         F.sort_array("items").alias("items"),
         F.size("items").cast("int").alias("size"),

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from crumbline.operators import approx, baskets
 
@@ -106,6 +107,27 @@ def test_frequent_itemsets_brute_force(spark):
         assert r.support == pytest.approx(r.n_receipts / n)
 
 
+def test_item_sets_are_searched_in_small_tasks_of_receipts_that_can_hold_one(spark, monkeypatch):
+    searched, fit = [], FPGrowth.fit
+
+    def spy(self, data):
+        searched.append((data.rdd.getNumPartitions(), sorted(sorted(r["items"]) for r in data.collect())))
+        return fit(self, data)
+
+    monkeypatch.setattr(FPGrowth, "fit", spy)
+    monkeypatch.setattr(baskets, "TASK_RECEIPTS", 1, raising=False)
+    receipts = {k: ["a", "b"] for k in range(30)} | {k: ["a"] for k in range(30, 60)} | {60: ["a", "rare"], 61: ["b", "a", "rarer"]}
+    got = baskets.frequent_itemsets(make_sales(spark, receipts), 0.1).collect()
+    assert {tuple(r["items"]): r.n_receipts for r in got} == {("a",): 62, ("b",): 31, ("a", "b"): 31}
+    assert searched == [(63, [["a", "b"]] * 31)]
+
+
+@pytest.mark.parametrize("receipts,want", [({}, {}), ({1: ["a"], 2: ["a"], 3: ["a", "b"]}, {("a",): 3})])
+def test_no_item_sets_beyond_single_items(spark, receipts, want):
+    got = baskets.frequent_itemsets(make_sales(spark, receipts), 0.5).collect()
+    assert {tuple(r["items"]): r.n_receipts for r in got} == want
+
+
 def test_baskets_and_histogram(spark):
     receipts = {1: ["a", "a", "b"], 2: ["c"], 3: ["b", "c"], 4: [""]}
     sales = make_sales(spark, receipts)
