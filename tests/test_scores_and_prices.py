@@ -61,3 +61,18 @@ def test_a_line_is_priced_once_both_have_arrived(spark, scratch):
     arrive("lines", 1, lines[2:], schemas.BASKET_LINES)
     assert priced() == [(0, 0, decimal.Decimal("2.50")), (1, 1, None), (2, 2, decimal.Decimal("2.50"))]
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+
+
+def test_arrived_lines_wait_in_files_and_copies_give_no_second_row(spark, scratch):
+    line, amount = ("b.csv", 1, "2024-05-01,10:00,1,Pan"), ("b.csv", 1, 2, decimal.Decimal("2.50"))
+    batches = [([line], []), ([("a.csv", 1, line[2])], [amount]), ([line, line], [amount]), ([], [("a.csv", 1, 3, None)])]
+    found = []
+    for k, (lines, amounts) in enumerate(batches):
+        frame(spark, lines, schemas.BASKET_LINES).write.parquet(f"{scratch}/lines/{k}")
+        frame(spark, amounts, schemas.LINE_AMOUNTS).write.parquet(f"{scratch}/amounts/{k}")
+        job = jobs.start_priced_sales(spark, f"{scratch}/lines/*/*.parquet", f"{scratch}/amounts/*/*.parquet", f"{scratch}/out")
+        job.await_all()
+        assert not any(p["stateOperators"] for q in job.queries for p in q.recentProgress)
+        job.stop()
+        found.append(sorted((r.source_file, r.quantity) for r in jobs.priced_sales_result(spark, f"{scratch}/out").collect()))
+    assert found == [[], [("b.csv", 2)], [("b.csv", 2)], [("a.csv", 3), ("b.csv", 2)]]
